@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar import tables
-from marketstar.operators import cleaning, dimensions, facts, market
+from marketstar.operators import checks, cleaning, dimensions, facts, latency, market, panels
+from marketstar.sources import responses as landed
 
 #: The day the page questions are asked on; every look-back counts back from it.
 AS_OF = dt.date(2024, 2, 5)
@@ -209,3 +210,190 @@ def indicator_change(spark: SparkSession, folder: str) -> DataFrame:
         "value",
         "change_percent",
     )
+
+
+def load_fact_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price fact rows a first load inserts: one per security and day, first staged version wins."""
+    return FirstLoad.of_folder(spark, folder).fact_prices
+
+
+def load_fact_news(spark: SparkSession, folder: str) -> DataFrame:
+    """News fact rows a first load inserts: every accepted staged hit."""
+    return FirstLoad.of_folder(spark, folder).fact_news.drop("staged_id")
+
+
+def load_fact_economics(spark: SparkSession, folder: str) -> DataFrame:
+    """Economics fact rows a first load inserts, before the change update."""
+    return FirstLoad.of_folder(spark, folder).fact_economics_inserted
+
+
+# --- page results -----------------------------------------------------------------------
+
+
+def _price_history(w: FirstLoad, as_of: dt.date = AS_OF) -> DataFrame:
+    return panels.price_history(w.fact_prices, w.dim_security, as_of)
+
+
+def _recent(w: FirstLoad, as_of: dt.date = AS_OF) -> DataFrame:
+    return panels.recent_indicators(w.fact_economics, w.dim_indicator, as_of)
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Closes and volumes of the last 30 days, by date then symbol."""
+    return _price_history(FirstLoad.of_folder(spark, folder))
+
+
+def latest_news(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten newest articles of the last seven days."""
+    return panels.latest_news(FirstLoad.of_folder(spark, folder).fact_news, AS_OF)
+
+
+def recent_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations of the last 90 days with their change, newest first."""
+    return _recent(FirstLoad.of_folder(spark, folder))
+
+
+def top_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight recent indicator rows."""
+    return panels.top_indicators(_recent(FirstLoad.of_folder(spark, folder)))
+
+
+def news_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Display rows of the news panel."""
+    return panels.news_cards(latest_news(spark, folder))
+
+
+def indicator_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Display rows of the indicator panel."""
+    return panels.indicator_cards(top_indicators(spark, folder))
+
+
+def price_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-symbol price chart series over the 30-day history."""
+    return panels.price_series(price_history(spark, folder))
+
+
+def volume_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-symbol volume chart series over the 30-day history."""
+    return panels.volume_series(price_history(spark, folder))
+
+
+def panel_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes of the news panel and of the whole indicator result."""
+    w = FirstLoad.of_folder(spark, folder)
+    return panels.panel_counts(panels.latest_news(w.fact_news, AS_OF), _recent(w))
+
+
+# --- web page latency -------------------------------------------------------------------
+
+
+def latency_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact response-time statistics per endpoint."""
+    return latency.latency_stats(tables.read_table(spark, folder, "request_log"))
+
+
+def latency_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 response times per endpoint."""
+    return latency.latency_stats_approx(tables.read_table(spark, folder, "request_log"))
+
+
+# --- integrity --------------------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts of required columns in staging and in the loaded facts."""
+    w = FirstLoad.of_folder(spark, folder)
+    return checks.check_not_null(
+        {
+            "raw_stock_prices": w.raw_prices,
+            "raw_news_articles": w.raw_news,
+            "raw_econ_data": w.raw_econ,
+            "fact_prices": w.fact_prices,
+            "fact_news": w.fact_news,
+            "fact_economics": w.fact_economics,
+        }
+    )
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys a strict first load would insert twice, and repeated staging ids."""
+    w = FirstLoad.of_folder(spark, folder)
+    return checks.check_unique(
+        w.clean_prices,
+        w.clean_observations,
+        w.raw_econ,
+        {"raw_stock_prices": w.raw_prices, "raw_news_articles": w.raw_news, "raw_econ_data": w.raw_econ},
+    )
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose keys have no dimension row."""
+    w = FirstLoad.of_folder(spark, folder)
+    return checks.check_foreign_keys(
+        w.fact_prices, w.fact_news, w.fact_economics, w.dim_date, w.dim_security, w.dim_indicator
+    )
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the staging tables and of the three facts after a first load."""
+    w = FirstLoad.of_folder(spark, folder)
+    return checks.table_counts(
+        {
+            "raw_stock_prices": w.raw_prices,
+            "raw_news_articles": w.raw_news,
+            "raw_econ_data": w.raw_econ,
+            "fact_prices": w.fact_prices,
+            "fact_news": w.fact_news,
+            "fact_economics": w.fact_economics_inserted,
+        }
+    )
+
+
+# --- landing zone -----------------------------------------------------------------------
+
+
+def _triaged(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.triage_responses(tables.read_table(spark, folder, "responses"))
+
+
+def triage_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landed response judged usable or not, with a reason."""
+    return _triaged(spark, folder).drop("body")
+
+
+def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable price responses flattened to one text row per symbol and day."""
+    return landed.ingest_prices(_triaged(spark, folder))
+
+
+def ingest_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable news responses flattened to one text row per article hit."""
+    return landed.ingest_news(_triaged(spark, folder))
+
+
+def ingest_series_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Series titles from metadata responses, falling back to the series id."""
+    return landed.ingest_series_titles(tables.read_table(spark, folder, "responses"))
+
+
+def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable observation rows with their series title."""
+    r = tables.read_table(spark, folder, "responses")
+    return landed.ingest_observations(landed.triage_responses(r), landed.ingest_series_titles(r))
+
+
+def extraction_window_news(spark: SparkSession, folder: str) -> DataFrame:
+    """The news request window (default symbols, last week, newest 50) on landed rows."""
+    return landed.extraction_window_news(ingest_news(spark, folder), AS_OF)
+
+
+def extraction_window_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The observation request window (default series, last 730 days) on landed rows."""
+    return landed.extraction_window_observations(ingest_observations(spark, folder), AS_OF)
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per source and reason."""
+    return checks.reject_summary(
+        price_rejects(spark, folder), observation_rejects(spark, folder), _triaged(spark, folder)
+    )
