@@ -28,7 +28,7 @@ loaded warehouse while a run is in progress.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,6 +43,7 @@ from marketstar.sources.warehouse import Warehouse
 
 ON_ERROR = ("fail", "quarantine")
 CHANGE_MODES = ("full", "pending")
+FEEDS = ("prices", "news", "economics")
 
 
 class LoadRejected(RuntimeError):
@@ -108,11 +109,13 @@ def run_transform(
     change_mode: str = "full",
     run_ts: dt.datetime | None = None,
     after_write: Callable[[str], None] | None = None,
+    feeds: Iterable[str] = FEEDS,
 ) -> TransformResult:
     """Load all staging into ``warehouse``; return table counts and what was appended.
 
     ``after_write`` is called with each table name once its write committed
     (for progress reporting or to stop a run part way, as a test does).
+    ``feeds`` limits the run to some of "prices", "news" and "economics".
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -121,6 +124,8 @@ def run_transform(
     run_ts = run_ts or now_utc()
     notify = after_write or (lambda _table: None)
 
+    feeds = set(feeds)
+    prices_on, news_on, econ_on = "prices" in feeds, "news" in feeds, "economics" in feeds
     warehouse.create()
     cur = {t: warehouse.read(t) for t in schemas.WAREHOUSE}
     raw_prices = staging["raw_stock_prices"]
@@ -130,39 +135,55 @@ def run_transform(
     clean_o = cleaning.clean_observations(raw_econ)
 
     # 2. validation
-    p_rejects = cleaning.price_rejects(raw_prices)
-    o_rejects = cleaning.observation_rejects(raw_econ)
-    p_conflicts = _not_loaded(cleaning.price_conflicts(clean_p), cur["fact_prices"], "symbol", "trade_date")
-    o_conflicts = _not_loaded(
-        cleaning.observation_conflicts(clean_o), cur["fact_economics"], "series_id", "series_date"
-    )
-    t_conflicts = cleaning.indicator_title_conflicts(raw_econ).join(
-        cur["dim_economic_indicator"].select("series_id"), "series_id", "left_anti"
-    )
+    problems: dict[str, DataFrame] = {}
+    if prices_on:
+        problems["price_rejects"] = cleaning.price_rejects(raw_prices)
+        problems["price_conflicts"] = _not_loaded(
+            cleaning.price_conflicts(clean_p), cur["fact_prices"], "symbol", "trade_date"
+        )
+    if econ_on:
+        problems["observation_rejects"] = cleaning.observation_rejects(raw_econ)
+        problems["observation_conflicts"] = _not_loaded(
+            cleaning.observation_conflicts(clean_o), cur["fact_economics"], "series_id", "series_date"
+        )
+        problems["indicator_title_conflicts"] = cleaning.indicator_title_conflicts(raw_econ).join(
+            cur["dim_economic_indicator"].select("series_id"), "series_id", "left_anti"
+        )
     if on_error == "fail":
-        problems = {
-            "price_rejects": p_rejects,
-            "price_conflicts": p_conflicts,
-            "observation_rejects": o_rejects,
-            "observation_conflicts": o_conflicts,
-            "indicator_title_conflicts": t_conflicts,
-        }
         found = [name for name, df in problems.items() if not df.isEmpty()]
         if found:
             raise LoadRejected(f"staging has rows that break the load: {', '.join(found)}")
 
-    # 3. deltas
+    # 3. deltas; a feed left out of this run contributes an empty delta
+    def none(table: str) -> DataFrame:
+        return cur[table].limit(0)
+
     new_days = materialize(dimensions.new_calendar_days(spark, cur["dim_date"]))
-    new_sec = materialize(dimensions.security_members(raw_prices, cur["dim_security"], run_ts=run_ts))
-    new_ind = materialize(dimensions.indicator_members(raw_econ, cur["dim_economic_indicator"]))
+    new_sec = (
+        materialize(dimensions.security_members(raw_prices, cur["dim_security"], run_ts=run_ts))
+        if prices_on or news_on else none("dim_security")
+    )
+    new_ind = (
+        materialize(dimensions.indicator_members(raw_econ, cur["dim_economic_indicator"]))
+        if econ_on else none("dim_economic_indicator")
+    )
     all_days = cur["dim_date"].unionByName(new_days)
     all_sec = cur["dim_security"].unionByName(new_sec)
     all_ind = cur["dim_economic_indicator"].unionByName(new_ind)
-    d_prices = materialize(facts.price_delta(clean_p, all_sec, cur["fact_prices"], run_ts=run_ts))
-    d_news = materialize(
-        facts.news_delta(cleaning.clean_news(raw_news, raw_prices), all_sec, cur["fact_news"], run_ts=run_ts)
+    d_prices = (
+        materialize(facts.price_delta(clean_p, all_sec, cur["fact_prices"], run_ts=run_ts))
+        if prices_on else none("fact_prices")
+    )
+    d_news = (
+        materialize(
+            facts.news_delta(cleaning.clean_news(raw_news, raw_prices), all_sec, cur["fact_news"], run_ts=run_ts)
+        )
+        if news_on else none("fact_news")
+    )
+    d_econ = (
+        materialize(facts.economics_delta(clean_o, all_ind, cur["fact_economics"], run_ts=run_ts))
+        if econ_on else none("fact_economics")
     )
-    d_econ = materialize(facts.economics_delta(clean_o, all_ind, cur["fact_economics"], run_ts=run_ts))
 
     # 4. checks on what is about to be written
     nulls = checks.check_not_null(
@@ -180,7 +201,10 @@ def run_transform(
             raise LoadRejected(f"the load's deltas fail the {name} check")
 
     if on_error == "quarantine":
-        for name, rows in {"price_rejects": p_rejects, "observation_rejects": o_rejects}.items():
+        for name in ("price_rejects", "observation_rejects"):
+            if name not in problems:
+                continue
+            rows = problems[name]
             stored = warehouse.read_side(name, schemas.relaxed(rows.schema).add("quarantined_at", "timestamp_ntz"))
             fresh = _new_rows_by_id(rows, stored).withColumn("quarantined_at", F.lit(run_ts).cast("timestamp_ntz"))
             warehouse.append_side(name, fresh)
@@ -203,19 +227,20 @@ def run_transform(
         notify(table)
 
     # 6. change update
-    stored = warehouse.read("fact_economics")
-    if change_mode == "full":
-        updated = facts.with_full_history_change(stored)
-    else:
-        updated = pending_change_update(stored)
-    updated = materialize(updated)
-    if on_error == "fail" and not updated.filter(F.col("change_percent").isNull()).isEmpty():
-        raise LoadRejected("a change of 10,000% or more does not fit change_percent")
-    differs = updated.alias("u").join(stored.alias("s"), "id").filter(
-        ~F.col("u.change_percent").eqNullSafe(F.col("s.change_percent"))
-    )
-    if not differs.isEmpty():
-        warehouse.replace("fact_economics", updated)
-    notify("change_percent")
+    if econ_on:
+        stored = warehouse.read("fact_economics")
+        if change_mode == "full":
+            updated = facts.with_full_history_change(stored)
+        else:
+            updated = pending_change_update(stored)
+        updated = materialize(updated)
+        if on_error == "fail" and not updated.filter(F.col("change_percent").isNull()).isEmpty():
+            raise LoadRejected("a change of 10,000% or more does not fit change_percent")
+        differs = updated.alias("u").join(stored.alias("s"), "id").filter(
+            ~F.col("u.change_percent").eqNullSafe(F.col("s.change_percent"))
+        )
+        if not differs.isEmpty():
+            warehouse.replace("fact_economics", updated)
+        notify("change_percent")
 
     return TransformResult(counts=warehouse.counts(), appended=appended, deltas=deltas, run_ts=run_ts)

@@ -18,6 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar import tables
+from marketstar.plans import replay, snapshot
+from marketstar.plans.load import run_load as load_job
+from marketstar.plans.load import stage_feeds
+from marketstar.plans.transform import run_transform as transform_job
+from marketstar.session import scratch_path
+from marketstar.sources.staging import StagingArea
+from marketstar.sources.warehouse import Warehouse
+from marketstar.streaming import load_stream
 from marketstar.operators import checks, cleaning, dimensions, facts, latency, market, panels
 from marketstar.sources import responses as landed
 
@@ -397,3 +405,186 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return checks.reject_summary(
         price_rejects(spark, folder), observation_rejects(spark, folder), _triaged(spark, folder)
     )
+
+
+# --- jobs that write --------------------------------------------------------------------
+
+#: Staging rows created before this instant form the first of two incremental runs.
+SECOND_RUN_FROM = dt.datetime(2024, 1, 19)
+
+
+def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, label))
+
+
+def _before(staging: dict[str, DataFrame], cutoff: dt.datetime) -> dict[str, DataFrame]:
+    return {name: df.filter(F.col("created_at") < F.lit(cutoff)) for name, df in staging.items()}
+
+
+def run_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """One checked transform of all staging into an empty warehouse; row count per table."""
+    wh = _fresh_warehouse(spark, "transform")
+    return transform_job(spark, tables.staging(spark, folder), wh, on_error="quarantine").counts
+
+
+class _StopAfter(RuntimeError):
+    pass
+
+
+def transform_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """A transform stopped after its first fact write, then rerun twice; counts after the rerun."""
+    staging = tables.staging(spark, folder)
+    wh = _fresh_warehouse(spark, "retry")
+
+    def stop(table: str) -> None:
+        if table == "fact_prices":
+            raise _StopAfter(table)
+
+    try:
+        transform_job(spark, staging, wh, on_error="quarantine", after_write=stop)
+    except _StopAfter:
+        pass
+    second = transform_job(spark, staging, wh, on_error="quarantine")
+    counts = second.counts.checkpoint(eager=True)
+    transform_job(spark, staging, wh, on_error="quarantine")
+    return counts
+
+
+def _two_runs(spark: SparkSession, folder: str, label: str, feeds, change_mode: str = "full"):
+    staging = tables.staging(spark, folder)
+    wh = _fresh_warehouse(spark, label)
+    transform_job(spark, _before(staging, SECOND_RUN_FROM), wh, on_error="quarantine", feeds=feeds,
+                  change_mode=change_mode)
+    second = transform_job(spark, staging, wh, on_error="quarantine", feeds=feeds, change_mode=change_mode)
+    return wh, second
+
+
+def assign_keys_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Security keys over two loads: new symbols numbered after existing ones."""
+    wh, second = _two_runs(spark, folder, "keys", feeds=("prices",))
+    run2 = F.lit(second.run_ts).cast("timestamp_ntz")
+    return wh.read("dim_security").select(
+        "symbol", "security_key", F.when(F.col("created_at") == run2, 2).otherwise(1).alias("first_run")
+    )
+
+
+def _appended_by(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    return df.filter(F.col("created_at") == F.lit(run_ts).cast("timestamp_ntz"))
+
+
+def incremental_price_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Price fact rows the second of two incremental loads appends."""
+    wh, second = _two_runs(spark, folder, "inc-prices", feeds=("prices",))
+    return _appended_by(wh.read("fact_prices"), second.run_ts)
+
+
+def incremental_news_load(spark: SparkSession, folder: str) -> DataFrame:
+    """News fact rows the second of two incremental loads appends."""
+    wh, second = _two_runs(spark, folder, "inc-news", feeds=("news",))
+    return _appended_by(wh.read("fact_news"), second.run_ts).drop("staged_id")
+
+
+def incremental_econ_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Economics fact rows the second incremental load appends, with full-history changes."""
+    wh, second = _two_runs(spark, folder, "inc-econ", feeds=("economics",))
+    return _appended_by(wh.read("fact_economics"), second.run_ts)
+
+
+def indicator_change_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """fact_economics after two loads, each followed by the pending-rows change update."""
+    wh, _ = _two_runs(spark, folder, "pending", feeds=("economics",), change_mode="pending")
+    return wh.read("fact_economics").select("series_id", "date_key", "value", "change_percent")
+
+
+def hourly_replay_news(spark: SparkSession, folder: str) -> DataFrame:
+    """fact_news after one load per staging hour."""
+    w = FirstLoad.of_folder(spark, folder)
+    out = replay.replay_news_hourly(w.raw_news, w.raw_prices, w.dim_security)
+    return out.select(
+        "article_id", "security_key", "date_key", "symbol", "title", "description", "url", "source_name",
+        "sentiment_score",
+    )
+
+
+def hourly_replay_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """fact_economics after one load and pending change update per staging hour."""
+    return replay.replay_changes_hourly(tables.read_table(spark, folder, "raw_econ_data"))
+
+
+def _loaded(spark: SparkSession, folder: str, label: str) -> Warehouse:
+    wh = _fresh_warehouse(spark, label)
+    transform_job(spark, tables.staging(spark, folder), wh, on_error="quarantine")
+    return wh
+
+
+def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """After a load, store the four page results; row count per result."""
+    return snapshot.refresh_snapshot(_loaded(spark, folder, "refresh"), AS_OF)
+
+
+def export_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The page refresh payload written as a JSON-lines dataset, read back."""
+    wh = _loaded(spark, folder, "export")
+    return snapshot.export_snapshot(wh, AS_OF, f"{wh.root}/_export/snapshot")
+
+
+def _stage(spark: SparkSession, folder: str, feed: str, table: str) -> DataFrame:
+    area = StagingArea(spark, scratch_path(spark, f"stage-{feed}"), {table: tables.read_table(spark, folder, table)})
+    result = stage_feeds(spark, tables.read_table(spark, folder, "responses"), area, feeds=(feed,))
+    return result.appended[table]
+
+
+def stage_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the prices extraction appends to price staging."""
+    return _stage(spark, folder, "prices", "raw_stock_prices")
+
+
+def stage_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the news extraction appends to news staging."""
+    return _stage(spark, folder, "news", "raw_news_articles").drop("position")
+
+
+def stage_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the economic extraction appends to observation staging."""
+    return _stage(spark, folder, "observations", "raw_econ_data")
+
+
+def run_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses staged after the given staging, then transformed; row count per table."""
+    area = StagingArea(spark, scratch_path(spark, "load-staging"), tables.staging(spark, folder))
+    wh = _fresh_warehouse(spark, "load")
+    return load_job(spark, tables.read_table(spark, folder, "responses"), area, wh).counts
+
+
+def _stream(spark: SparkSession, folder: str, label: str, warehouse: bool, **loader_args):
+    area = StagingArea(spark, scratch_path(spark, f"{label}-staging"))
+    wh = _fresh_warehouse(spark, label) if warehouse else None
+    loader = load_stream.BatchLoader(area, wh, **loader_args)
+    query = load_stream.start_load_stream(
+        spark, folder, scratch_path(spark, f"{label}-checkpoint"), loader, file_glob="responses.parquet"
+    )
+    query.awaitTermination()
+    return area, wh
+
+
+def stream_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses streamed into empty staging tables; row count per table."""
+    from marketstar.operators.checks import table_counts
+
+    area, _ = _stream(spark, folder, "stream-staging", warehouse=False)
+    return table_counts(area.tables())
+
+
+def stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses streamed through staging into the warehouse; distinct keys per table."""
+    _, wh = _stream(spark, folder, "stream-load", warehouse=True)
+    return load_stream.distinct_keys(wh)
+
+
+def stream_news_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed news and prices streamed into the news fact, batch by batch."""
+    _, wh = _stream(
+        spark, folder, "stream-news", warehouse=True, stage=("prices", "news"), load=("prices", "news")
+    )
+    return wh.read("fact_news").drop("staged_id")
+
