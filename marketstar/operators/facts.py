@@ -29,11 +29,18 @@ def grain_id(entity_key: str) -> F.Column:
 
 
 def price_delta(
-    clean: DataFrame, dim_security: DataFrame, existing: DataFrame | None = None, run_ts=None
+    clean: DataFrame, dim_security: DataFrame | None, existing: DataFrame | None = None, run_ts=None
 ) -> DataFrame:
-    """fact_prices rows for (security, day) keys not yet loaded; first staged version wins."""
+    """fact_prices rows for (security, day) keys not yet loaded; first staged version wins.
+
+    Without a security dimension the rows carry a null ``security_key``.
+    """
     first = first_staged(clean, ["symbol", "trade_date", "date_key"], VERSION_COLUMNS)
-    keyed = first.join(dim_security.select("symbol", "security_key"), "symbol", "inner")
+    if dim_security is None:
+        # Analytics that identify securities by symbol need no surrogate key.
+        keyed = first.withColumn("security_key", F.lit(None).cast("int"))
+    else:
+        keyed = first.join(dim_security.select("symbol", "security_key"), "symbol", "inner")
     keyed = keyed.withColumn("month_key", month_key(F.col("date_key")))
     if existing is not None:
         keyed = keyed.join(

@@ -38,12 +38,12 @@ def latest_session(bars_df: DataFrame) -> DataFrame:
 
 
 def _newest(bars_df: DataFrame) -> DataFrame:
-    newest = bars_df.groupBy("symbol", "security_key").agg(
-        F.max(F.struct("full_date", "date_key", "close_price")).alias("bar")
+    newest = bars_df.groupBy("symbol").agg(
+        F.max(F.struct("full_date", "date_key", "close_price", "security_key")).alias("bar")
     )
     return newest.select(
         "symbol",
-        "security_key",
+        F.col("bar.security_key").alias("security_key"),
         F.col("bar.close_price").alias("close_price"),
         F.col("bar.full_date").alias("full_date"),
         F.col("bar.date_key").alias("date_key"),
@@ -65,7 +65,7 @@ def price_changes(latest: DataFrame, previous: DataFrame) -> DataFrame:
     """Latest versus previous close per security, change rounded half away from zero to 6 places."""
     joined = latest.select(
         "symbol", "security_key", F.col("close_price").alias("current_price")
-    ).join(previous.select("security_key", F.col("close_price").alias("previous_price")), "security_key")
+    ).join(previous.select("symbol", F.col("close_price").alias("previous_price")), "symbol")
     return joined.select(
         "symbol",
         "security_key",
@@ -103,7 +103,7 @@ def market_breadth(changes: DataFrame) -> DataFrame:
 
 def daily_changes(bars_df: DataFrame) -> DataFrame:
     """Every bar that has an earlier bar of its security, with that bar's date and close."""
-    w = Window.partitionBy("security_key").orderBy("full_date")
+    w = Window.partitionBy("symbol").orderBy("full_date")
     with_prev = bars_df.select(
         "symbol",
         "security_key",
@@ -143,7 +143,7 @@ def breadth_history(bars_df: DataFrame) -> DataFrame:
     moves = moves.select(
         F.col("full_date").alias("session_date"), "gainers", "losers", "avg_gain", "avg_loss"
     )
-    firsts = bars_df.groupBy("security_key").agg(F.min("full_date").alias("session_date"))
+    firsts = bars_df.groupBy("symbol").agg(F.min("full_date").alias("session_date"))
     starting = firsts.groupBy("session_date").agg(F.count(F.lit(1)).alias("starting"))
     sessions = bars_df.select(F.col("full_date").alias("session_date")).distinct()
     running = Window.orderBy("session_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -96,6 +96,11 @@ class FirstLoad:
     def bars(self) -> DataFrame:
         return market.bars(self.fact_prices)
 
+    @cached_property
+    def symbol_bars(self) -> DataFrame:
+        """Bars identified by symbol alone, for analytics that show no surrogate key."""
+        return market.bars(facts.price_delta(self.clean_prices, None, run_ts=self.run_ts))
+
 
 # --- market analytics -------------------------------------------------------------------
 
@@ -108,7 +113,7 @@ def star_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_session(spark: SparkSession, folder: str) -> DataFrame:
     """The latest trading date over all securities and how many traded on it."""
-    return market.latest_session(FirstLoad.of_folder(spark, folder).bars)
+    return market.latest_session(FirstLoad.of_folder(spark, folder).symbol_bars)
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,18 +134,18 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """How many securities rose, fell or stayed flat in the latest session, and by how much."""
-    b = FirstLoad.of_folder(spark, folder).bars
+    b = FirstLoad.of_folder(spark, folder).symbol_bars
     return market.market_breadth(market.price_changes(market.latest_prices(b), market.previous_prices(b)))
 
 
 def breadth_history(spark: SparkSession, folder: str) -> DataFrame:
     """Market breadth for every trading session of the whole price history."""
-    return market.breadth_history(FirstLoad.of_folder(spark, folder).bars)
+    return market.breadth_history(FirstLoad.of_folder(spark, folder).symbol_bars)
 
 
 def daily_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Bar-to-bar percent change of every security over its whole history."""
-    return market.daily_price_changes(FirstLoad.of_folder(spark, folder).bars)
+    return market.daily_price_changes(FirstLoad.of_folder(spark, folder).symbol_bars)
 
 
 # --- validation -------------------------------------------------------------------------
