@@ -39,7 +39,8 @@ def malformed(text: Column, parsed: Column) -> Column:
 
 def ymd_date(text: Column) -> Column:
     """``text`` read as year-month-day; null when it is not a real date."""
-    return F.when(text.rlike(YMD), F.try_to_date(text, "yyyy-M-d"))
+    # The regex admits only year-month-day digits; the native cast then rejects impossible dates.
+    return F.when(text.rlike(YMD), text.try_cast("date"))
 
 
 def date_key(d: Column) -> Column:

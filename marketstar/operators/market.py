@@ -37,28 +37,56 @@ def latest_session(bars_df: DataFrame) -> DataFrame:
     )
 
 
-def _newest(bars_df: DataFrame) -> DataFrame:
-    newest = bars_df.groupBy("symbol").agg(
-        F.max(F.struct("full_date", "date_key", "close_price", "security_key")).alias("bar")
-    )
-    return newest.select(
-        "symbol",
-        F.col("bar.security_key").alias("security_key"),
-        F.col("bar.close_price").alias("close_price"),
-        F.col("bar.full_date").alias("full_date"),
-        F.col("bar.date_key").alias("date_key"),
+def _bar(prefix: str) -> list:
+    return [
+        F.col(f"{prefix}.security_key").alias("security_key"),
+        F.col(f"{prefix}.close_price").alias("close_price"),
+        F.col(f"{prefix}.full_date").alias("full_date"),
+        F.col(f"{prefix}.date_key").alias("date_key"),
+    ]
+
+
+def last_two(bars_df: DataFrame) -> DataFrame:
+    """Per symbol its newest bar ``b1`` and the one before ``b2`` (null when there is none).
+
+    A ``row_number() <= 2`` filter is planned as a window group limit that
+    keeps two rows per symbol and task before the shuffle; the following
+    per-symbol aggregate reuses the window's partitioning.
+    """
+    w = Window.partitionBy("symbol").orderBy(F.desc("full_date"))
+    bar = F.struct("full_date", "date_key", "close_price", "security_key")
+    top = bars_df.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= 2)
+    return top.groupBy("symbol").agg(
+        F.max(F.when(F.col("rk") == 1, bar)).alias("b1"), F.max(F.when(F.col("rk") == 2, bar)).alias("b2")
     )
 
 
 def latest_prices(bars_df: DataFrame) -> DataFrame:
     """Each security's newest bar."""
-    return _newest(bars_df)
+    return last_two(bars_df).select("symbol", *_bar("b1"))
+
+
+def _previous(two: DataFrame) -> DataFrame:
+    latest_day = two.agg(F.max("b1.full_date")).scalar()
+    chosen = two.select(
+        "symbol", F.when(F.col("b1.full_date") < latest_day, F.col("b1")).otherwise(F.col("b2")).alias("p")
+    )
+    return chosen.filter(F.col("p").isNotNull()).select("symbol", *_bar("p"))
 
 
 def previous_prices(bars_df: DataFrame) -> DataFrame:
-    """Each security's newest bar dated strictly before the global latest session."""
-    latest = bars_df.agg(F.max("full_date"))
-    return _newest(bars_df.filter(F.col("full_date") < latest.scalar()))
+    """Each security's newest bar dated strictly before the global latest session.
+
+    A security without a bar on that day keeps its newest bar; otherwise it is
+    the bar before, so both come from one top-2-per-symbol pass.
+    """
+    return _previous(last_two(bars_df))
+
+
+def latest_and_previous(bars_df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the day's change from a single top-2 pass over the bars."""
+    two = last_two(bars_df)
+    return two.select("symbol", *_bar("b1")), _previous(two)
 
 
 def price_changes(latest: DataFrame, previous: DataFrame) -> DataFrame:

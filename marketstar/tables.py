@@ -17,7 +17,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = schemas.relaxed(known[name])
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-
-def staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three staging tables of a folder."""
-    return {name: read_table(spark, folder, name) for name in schemas.STAGING}
