@@ -10,6 +10,8 @@ an exact integral division, guarded so the quotient always fits in 64 bits.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,20 +46,18 @@ def percent_change(
         # |a| * 100 < (limit + 1) * |b| keeps the quotient below (limit + 1) * 10^s.
         fits = F.abs(a) * F.lit(100) < F.abs(b) * F.lit(limit + 1)
     units = F.call_function("div", num, den)
-    sign = F.signum(a) * F.signum(b)
-    exact = (sign * units).cast("decimal(38,0)") / F.lit(10**out_scale).cast("decimal(38,0)")
-    rounded = exact.cast(f"decimal({out_precision},{out_scale})")
-    fallback = None
+    # The sign stays integral (signum is floating point, so it only decides the branch).
+    signed = F.when((F.signum(a) * F.signum(b)) < 0, -units).otherwise(units)
+    # units * 10^-s as DECIMAL(38, s): exact, and wide enough to compare with the limit.
+    exact = signed.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-out_scale))
+    out_type = f"decimal({out_precision},{out_scale})"
     if limit is None:
         # Beyond 64-bit range: decimal division, exact at the quotient's own scale.
-        fallback = ((current - previous) * F.lit(100) / previous).cast(f"decimal({out_precision},{out_scale})")
-    ok = F.when(fits, rounded)
-    if fallback is not None:
-        ok = ok.otherwise(fallback)
-    result = F.when(previous.isNotNull() & (previous != 0), ok)
-    if limit is not None:
-        result = F.when(F.abs(result) < F.lit(limit), result)
-    return result
+        fallback = ((current - previous) * F.lit(100) / previous).cast(out_type)
+        value = F.when(fits, exact.cast(out_type)).otherwise(fallback)
+    else:
+        value = F.when(fits & (F.abs(exact) < F.lit(limit)), exact.cast(out_type))
+    return F.when(previous.isNotNull() & (previous != 0), value)
 
 
 def exact_ratio_percent(current: Column, previous: Column) -> Column:
