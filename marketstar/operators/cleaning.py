@@ -37,7 +37,10 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
 
 
 def typed_prices(raw: DataFrame) -> DataFrame:
-    """Staged bars with typed columns, a validity ``reason`` (null when well formed)."""
+    """Staged bars with typed columns and ``reason``, the first failing column (null when well formed).
+
+    Only the staged date text is kept beside the typed values, for the reject table.
+    """
     typed = raw.select(
         "id",
         "symbol",
@@ -50,12 +53,11 @@ def typed_prices(raw: DataFrame) -> DataFrame:
     )
     checks = [("trade_date", (F.col("trade_date_text") != "") & F.col("trade_date").isNull())]
     checks += [(c, malformed(F.col(f"{c}_text"), F.col(c))) for c in VERSION_COLUMNS]
-    return typed.withColumn("reason", _first_reason(checks))
+    return typed.withColumn("reason", _first_reason(checks)).drop(*[f"{c}_text" for c in VERSION_COLUMNS])
 
 
-def clean_prices(raw: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """Staged bars the price load accepts, typed; repeated rows stay."""
-    t = typed_prices(raw)
+def clean_typed_prices(t: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """Accepted bars from :func:`typed_prices` rows."""
     kept = t.filter(
         F.col("reason").isNull()
         & F.col("trade_date").isNotNull()
@@ -74,10 +76,20 @@ def clean_prices(raw: DataFrame, start: dt.date = CALENDAR_START, end: dt.date =
     )
 
 
+def clean_prices(raw: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """Staged bars the price load accepts, typed; repeated rows stay."""
+    return clean_typed_prices(typed_prices(raw), start, end)
+
+
+def typed_price_rejects(t: DataFrame) -> DataFrame:
+    """Malformed bars from :func:`typed_prices` rows."""
+    bad = t.filter(F.col("reason").isNotNull())
+    return bad.select("id", "symbol", F.col("trade_date_text").alias("trade_date"), "reason", "created_at")
+
+
 def price_rejects(raw: DataFrame) -> DataFrame:
     """Staged bars that cannot be typed, with the first failing column as ``reason``."""
-    t = typed_prices(raw).filter(F.col("reason").isNotNull())
-    return t.select("id", "symbol", F.col("trade_date_text").alias("trade_date"), "reason", "created_at")
+    return typed_price_rejects(typed_prices(raw))
 
 
 def _conflicts(clean: DataFrame, key: list[str], version: list[str]) -> DataFrame:
@@ -169,6 +181,7 @@ def news_waiting_for_symbol(
 
 
 def typed_observations(raw: DataFrame) -> DataFrame:
+    """Staged observations with typed date and value and ``reason`` (null when well formed)."""
     typed = raw.select(
         "id",
         "series_id",
@@ -186,11 +199,10 @@ def typed_observations(raw: DataFrame) -> DataFrame:
     return typed.withColumn("reason", _first_reason(checks))
 
 
-def clean_observations(
-    raw: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+def clean_typed_observations(
+    t: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:
-    """Staged observations the economics load accepts, typed; repeated rows stay."""
-    t = typed_observations(raw)
+    """Accepted observations from :func:`typed_observations` rows."""
     kept = t.filter(
         F.col("reason").isNull()
         & F.col("value").isNotNull()
@@ -208,9 +220,16 @@ def clean_observations(
     )
 
 
-def observation_rejects(raw: DataFrame) -> DataFrame:
-    t = typed_observations(raw).filter(F.col("reason").isNotNull())
-    return t.select(
+def clean_observations(
+    raw: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """Staged observations the economics load accepts, typed; repeated rows stay."""
+    return clean_typed_observations(typed_observations(raw), start, end)
+
+
+def typed_observation_rejects(t: DataFrame) -> DataFrame:
+    bad = t.filter(F.col("reason").isNotNull())
+    return bad.select(
         "id",
         "series_id",
         F.col("series_date_text").alias("series_date"),
@@ -220,6 +239,11 @@ def observation_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+def observation_rejects(raw: DataFrame) -> DataFrame:
+    """Staged observations that cannot be typed, with the reason."""
+    return typed_observation_rejects(typed_observations(raw))
+
+
 def observation_conflicts(clean: DataFrame) -> DataFrame:
     """(series_id, series_date) keys of clean observations staged with different values."""
     return _conflicts(clean, ["series_id", "series_date"], ["value"])

@@ -131,18 +131,21 @@ def run_transform(
     raw_prices = staging["raw_stock_prices"]
     raw_news = staging["raw_news_articles"]
     raw_econ = staging["raw_econ_data"]
-    clean_p = cleaning.clean_prices(raw_prices)
-    clean_o = cleaning.clean_observations(raw_econ)
+    # Staged text is typed once per run; rejects, conflicts and deltas all read the typed rows.
+    typed_p = materialize(cleaning.typed_prices(raw_prices)) if prices_on else None
+    typed_o = materialize(cleaning.typed_observations(raw_econ)) if econ_on else None
+    clean_p = cleaning.clean_typed_prices(typed_p) if prices_on else None
+    clean_o = cleaning.clean_typed_observations(typed_o) if econ_on else None
 
     # 2. validation
     problems: dict[str, DataFrame] = {}
     if prices_on:
-        problems["price_rejects"] = cleaning.price_rejects(raw_prices)
+        problems["price_rejects"] = cleaning.typed_price_rejects(typed_p)
         problems["price_conflicts"] = _not_loaded(
             cleaning.price_conflicts(clean_p), cur["fact_prices"], "symbol", "trade_date"
         )
     if econ_on:
-        problems["observation_rejects"] = cleaning.observation_rejects(raw_econ)
+        problems["observation_rejects"] = cleaning.typed_observation_rejects(typed_o)
         problems["observation_conflicts"] = _not_loaded(
             cleaning.observation_conflicts(clean_o), cur["fact_economics"], "series_id", "series_date"
         )
