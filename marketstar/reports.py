@@ -155,9 +155,17 @@ def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_prices(tables.read_table(spark, folder, "raw_stock_prices"))
 
 
+def _quarantined(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Append rejected rows to a quarantine table beside a warehouse; return what it holds."""
+    wh = Warehouse(spark, scratch_path(spark, "quarantine"))
+    wh.append_side(name, rows)
+    return wh.read_side(name, rows.schema)
+
+
 def price_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged price rows that cannot be typed, with the first failing column."""
-    return cleaning.price_rejects(tables.read_table(spark, folder, "raw_stock_prices"))
+    """Staged price rows that cannot be typed, quarantined with the first failing column."""
+    raw = tables.read_table(spark, folder, "raw_stock_prices")
+    return _quarantined(spark, "price_rejects", cleaning.price_rejects(raw))
 
 
 def price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +191,9 @@ def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observation_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged observations that cannot be typed, with the reason."""
-    return cleaning.observation_rejects(tables.read_table(spark, folder, "raw_econ_data"))
+    """Staged observations that cannot be typed, quarantined with the reason."""
+    raw = tables.read_table(spark, folder, "raw_econ_data")
+    return _quarantined(spark, "observation_rejects", cleaning.observation_rejects(raw))
 
 
 def observation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,20 +209,43 @@ def indicator_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # --- first load -------------------------------------------------------------------------
 
 
+def _first_load(spark: SparkSession, folder: str, feeds) -> Warehouse:
+    """Run the checked transform for ``feeds`` into an empty warehouse and return it."""
+    wh = Warehouse(spark, scratch_path(spark, "first-load"))
+    transform_job(spark, tables.staging(spark, folder), wh, on_error="quarantine", feeds=feeds)
+    return wh
+
+
 def load_dim_security(spark: SparkSession, folder: str) -> DataFrame:
-    """Security dimension rows a first load inserts."""
-    return FirstLoad.of_folder(spark, folder).dim_security
+    """Security dimension after a first load: every staged symbol with a stable key."""
+    return _first_load(spark, folder, ("prices",)).read("dim_security")
 
 
 def load_dim_indicator(spark: SparkSession, folder: str) -> DataFrame:
-    """Economic indicator dimension rows a first load inserts."""
-    return FirstLoad.of_folder(spark, folder).dim_indicator
+    """Economic indicator dimension after a first load."""
+    return _first_load(spark, folder, ("economics",)).read("dim_economic_indicator")
+
+
+def load_fact_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price fact after a first load: one row per security and day, first staged version wins."""
+    return _first_load(spark, folder, ("prices",)).read("fact_prices")
+
+
+def load_fact_news(spark: SparkSession, folder: str) -> DataFrame:
+    """News fact after a first load: every accepted staged hit."""
+    return _first_load(spark, folder, ("news",)).read("fact_news").drop("staged_id")
+
+
+def load_fact_economics(spark: SparkSession, folder: str) -> DataFrame:
+    """Economics fact rows a first load appends, as inserted (before the change update)."""
+    wh = Warehouse(spark, scratch_path(spark, "first-load"))
+    result = transform_job(spark, tables.staging(spark, folder), wh, on_error="quarantine", feeds=("economics",))
+    return result.deltas["fact_economics"]
 
 
 def indicator_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Percent change of each observation from the previous one of its series."""
-    w = FirstLoad.of_folder(spark, folder)
-    fe = w.fact_economics
+    """Percent change of each observation from the previous one of its series, as stored after a load."""
+    fe = _first_load(spark, folder, ("economics",)).read("fact_economics")
     return fe.select(
         "series_id",
         "indicator_key",
@@ -224,21 +256,6 @@ def indicator_change(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_fact_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Price fact rows a first load inserts: one per security and day, first staged version wins."""
-    return FirstLoad.of_folder(spark, folder).fact_prices
-
-
-def load_fact_news(spark: SparkSession, folder: str) -> DataFrame:
-    """News fact rows a first load inserts: every accepted staged hit."""
-    return FirstLoad.of_folder(spark, folder).fact_news.drop("staged_id")
-
-
-def load_fact_economics(spark: SparkSession, folder: str) -> DataFrame:
-    """Economics fact rows a first load inserts, before the change update."""
-    return FirstLoad.of_folder(spark, folder).fact_economics_inserted
-
-
 # --- page results -----------------------------------------------------------------------
 
 
@@ -369,8 +386,10 @@ def _triaged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def triage_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Each landed response judged usable or not, with a reason."""
-    return _triaged(spark, folder).drop("body")
+    """Each landed response judged usable or not, with a reason; unusable ones are kept as rejects."""
+    judged = _triaged(spark, folder).drop("body")
+    _quarantined(spark, "responses", judged.filter(F.col("status") != "ok"))
+    return judged
 
 
 def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
