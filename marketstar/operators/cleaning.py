@@ -36,20 +36,34 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def _typed_once(raw: DataFrame, columns: list[Column]) -> DataFrame:
+    """Evaluate ``columns`` once per row.
+
+    Filters over typed values would otherwise be pushed below the projection
+    and re-evaluate every parse in the filter and again in the output. A
+    generator output is a boundary predicate pushdown does not cross, so the
+    text of each row is parsed exactly once.
+    """
+    return raw.select(F.inline(F.array(F.struct(*columns))))
+
+
 def typed_prices(raw: DataFrame) -> DataFrame:
     """Staged bars with typed columns and ``reason``, the first failing column (null when well formed).
 
     Only the staged date text is kept beside the typed values, for the reject table.
     """
-    typed = raw.select(
-        "id",
-        "symbol",
-        F.col("trade_date").alias("trade_date_text"),
-        ymd_date(F.col("trade_date")).alias("trade_date"),
-        *[decimal_text(F.col(c), 10, 2).alias(c) for c in PRICE_COLUMNS],
-        integer_text(F.col("volume")).alias("volume"),
-        "created_at",
-        *[F.col(c).alias(f"{c}_text") for c in VERSION_COLUMNS],
+    typed = _typed_once(
+        raw,
+        [
+            F.col("id"),
+            F.col("symbol"),
+            F.col("trade_date").alias("trade_date_text"),
+            ymd_date(F.col("trade_date")).alias("trade_date"),
+            *[decimal_text(F.col(c), 10, 2).alias(c) for c in PRICE_COLUMNS],
+            integer_text(F.col("volume")).alias("volume"),
+            F.col("created_at"),
+            *[F.col(c).alias(f"{c}_text") for c in VERSION_COLUMNS],
+        ],
     )
     checks = [("trade_date", (F.col("trade_date_text") != "") & F.col("trade_date").isNull())]
     checks += [(c, malformed(F.col(f"{c}_text"), F.col(c))) for c in VERSION_COLUMNS]
@@ -182,15 +196,18 @@ def news_waiting_for_symbol(
 
 def typed_observations(raw: DataFrame) -> DataFrame:
     """Staged observations with typed date and value and ``reason`` (null when well formed)."""
-    typed = raw.select(
-        "id",
-        "series_id",
-        F.col("series_date").alias("series_date_text"),
-        ymd_date(F.col("series_date")).alias("series_date"),
-        F.col("series_value").alias("series_value_text"),
-        decimal_text(F.col("series_value"), 15, 4).alias("value"),
-        "series_name",
-        "created_at",
+    typed = _typed_once(
+        raw,
+        [
+            F.col("id"),
+            F.col("series_id"),
+            F.col("series_date").alias("series_date_text"),
+            ymd_date(F.col("series_date")).alias("series_date"),
+            F.col("series_value").alias("series_value_text"),
+            decimal_text(F.col("series_value"), 15, 4).alias("value"),
+            F.col("series_name"),
+            F.col("created_at"),
+        ],
     )
     checks = [
         ("series_date", (F.col("series_date_text") != "") & F.col("series_date").isNull()),
