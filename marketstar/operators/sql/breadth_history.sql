@@ -18,7 +18,7 @@ with typed as (
              then try_cast(volume as bigint) end as volume
     from raw_stock_prices
 ),
-judged as (
+validated as (
     select *,
         case
             when trade_date_text <> '' and trade_date is null then 'trade_date'
@@ -34,7 +34,7 @@ clean as (
     select id, symbol, trade_date,
         cast(year(trade_date) * 10000 + month(trade_date) * 100 + day(trade_date) as integer) as date_key,
         open_price, high_price, low_price, close_price, volume, created_at
-    from judged
+    from validated
     where reason is null and trade_date between date '2020-01-01' and date '2030-12-31'
       and close_price is not null and close_price > 0
 ),

@@ -7,7 +7,7 @@ with typed as (
              then try_cast(series_value as decimal(15,4)) end as value
     from raw_econ_data
 ),
-judged as (
+validated as (
     select *,
         case
             when series_date_text <> '' and series_date is null then 'series_date'
@@ -19,7 +19,7 @@ clean as (
     select id, series_id, series_date,
         cast(year(series_date) * 10000 + month(series_date) * 100 + day(series_date) as integer) as date_key,
         value, series_name, created_at
-    from judged
+    from validated
     where reason is null and value is not null and series_date between date '2020-01-01' and date '2030-12-31'
 )
 select id, series_id, series_date, date_key, value, series_name, created_at from clean
