@@ -46,6 +46,12 @@ class Files:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def mark_empty(self, path: str) -> None:
+        """Create ``path`` as an empty, committed table folder (a folder holding ``_SUCCESS``)."""
+        p, fs = self._fs(f"{path}/_SUCCESS")
+        fs.mkdirs(p.getParent())
+        fs.create(p, True).close()
+
     def subdirs(self, path: str) -> list[str]:
         p, fs = self._fs(path)
         if not fs.exists(p):
@@ -103,13 +109,13 @@ class Warehouse:
     def create(self) -> list[str]:
         """Create every missing warehouse table, empty and typed; return the ones created."""
         created = []
-        for table, schema in schemas.WAREHOUSE.items():
+        for table in schemas.WAREHOUSE:
             if table in SNAPSHOT_TABLES:
                 if self.current_version(table) is None:
-                    self.write_snapshot(table, self.spark.createDataFrame([], schema))
+                    self.files.mark_empty(self._version_path(table, 1))
                     created.append(table)
             elif not self.files.exists(f"{self.path(table)}/_SUCCESS"):
-                self.append(table, self.spark.createDataFrame([], schema))
+                self.files.mark_empty(self.path(table))
                 created.append(table)
         return created
 
