@@ -16,9 +16,11 @@ tasks by the grouping shuffle.
 
 from __future__ import annotations
 
+import sys
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ from marketstar.operators.ranking import dense_keys
 CHANGE_LIMIT = Decimal(facts.CHANGE_LIMIT)
 _FOUR_PLACES = Decimal("0.0001")
 
+# The per-series simulation runs in Python workers; shipping this module's
+# functions by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _hour(c: str) -> F.Column:
     return F.date_trunc("hour", F.col(c))
