@@ -33,6 +33,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from marketstar import schemas
 from marketstar.functions.arith import percent_change
@@ -46,6 +47,25 @@ CHANGE_MODES = ("full", "pending")
 FEEDS = ("prices", "news", "economics")
 
 
+#: One row per feed and successful run: staged rows up to ``staged_through`` are loaded.
+LOAD_LOG = StructType(
+    [
+        StructField("run_ts", TimestampNTZType(), True),
+        StructField("feed", StringType(), True),
+        StructField("staged_through", TimestampNTZType(), True),
+    ]
+)
+
+
+def _watermark(warehouse: Warehouse, feed: str):
+    log = warehouse.read_side("load_log", LOAD_LOG)
+    return log.filter(F.col("feed") == feed).agg(F.max("staged_through")).first()[0]
+
+
+def _newer(raw: DataFrame, mark) -> DataFrame:
+    return raw if mark is None else raw.filter(F.col("created_at") > F.lit(mark).cast("timestamp_ntz"))
+
+
 class LoadRejected(RuntimeError):
     """Raised before any write when staging or deltas fail validation."""
 
@@ -110,12 +130,21 @@ def run_transform(
     run_ts: dt.datetime | None = None,
     after_write: Callable[[str], None] | None = None,
     feeds: Iterable[str] = FEEDS,
+    incremental: bool = True,
 ) -> TransformResult:
     """Load all staging into ``warehouse``; return table counts and what was appended.
 
     ``after_write`` is called with each table name once its write committed
     (for progress reporting or to stop a run part way, as a test does).
     ``feeds`` limits the run to some of "prices", "news" and "economics".
+
+    With ``incremental`` (the default), price and observation staging is read
+    only past the newest ``created_at`` an earlier successful run loaded: any
+    key with a clean row staged before that is already stored, so new keys,
+    their first staged versions and their conflicts all lie in newer rows.
+    This relies on staging being append-only with ``created_at`` stamped at
+    append time. News is always read whole, because staged hits that waited
+    for their symbol must be judged again.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -128,9 +157,11 @@ def run_transform(
     prices_on, news_on, econ_on = "prices" in feeds, "news" in feeds, "economics" in feeds
     warehouse.create()
     cur = {t: warehouse.read(t) for t in schemas.WAREHOUSE}
-    raw_prices = staging["raw_stock_prices"]
     raw_news = staging["raw_news_articles"]
-    raw_econ = staging["raw_econ_data"]
+    price_mark = _watermark(warehouse, "prices") if incremental else None
+    econ_mark = _watermark(warehouse, "economics") if incremental else None
+    raw_prices = _newer(staging["raw_stock_prices"], price_mark)
+    raw_econ = _newer(staging["raw_econ_data"], econ_mark)
     # Staged text is typed once per run; rejects, conflicts and deltas all read the typed rows.
     typed_p = materialize(cleaning.typed_prices(raw_prices)) if prices_on else None
     typed_o = materialize(cleaning.typed_observations(raw_econ)) if econ_on else None
@@ -179,7 +210,8 @@ def run_transform(
     )
     d_news = (
         materialize(
-            facts.news_delta(cleaning.clean_news(raw_news, raw_prices), all_sec, cur["fact_news"], run_ts=run_ts)
+            # The security dimension now holds every staged symbol, so it stands in for price staging.
+            facts.news_delta(cleaning.clean_news(raw_news, all_sec), all_sec, cur["fact_news"], run_ts=run_ts)
         )
         if news_on else none("fact_news")
     )
@@ -246,4 +278,18 @@ def run_transform(
             warehouse.replace("fact_economics", updated)
         notify("change_percent")
 
+    marks = []
+    if prices_on:
+        marks.append(("prices", raw_prices))
+    if econ_on:
+        marks.append(("economics", raw_econ))
+    log = None
+    for feed, rows in marks:
+        entry = rows.agg(F.max("created_at").alias("staged_through")).select(
+            F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"), F.lit(feed).alias("feed"), "staged_through"
+        )
+        log = entry if log is None else log.unionByName(entry)
+    if log is not None:
+        warehouse.append_side("load_log", log.filter(F.col("staged_through").isNotNull()))
+
     return TransformResult(counts=warehouse.counts(), appended=appended, deltas=deltas, run_ts=run_ts)

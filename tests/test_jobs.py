@@ -170,3 +170,21 @@ def test_stage_feeds_appends_after_given_ids(spark, sf0001, scratch):
     assert {r.created_at for r in appended.select("created_at").distinct().collect()} == {run_ts}
     again = stage_feeds(spark, tables.read_table(spark, sf0001, "responses"), area, run_ts=run_ts)
     assert set(again.counts.values()) == {0}
+
+
+def test_pruned_second_load_equals_a_full_rescan(spark, sf0001, scratch):
+    staging = tables.staging(spark, sf0001)
+    cutoff = dt.datetime(2024, 1, 19)
+    early = {k: v.filter(F.col("created_at") < F.lit(cutoff)) for k, v in staging.items()}
+    stores = {}
+    for incremental in (True, False):
+        wh = Warehouse(spark, os.path.join(scratch, f"wh-{incremental}"))
+        run_transform(spark, early, wh, on_error="quarantine", incremental=incremental)
+        run_transform(spark, staging, wh, on_error="quarantine", incremental=incremental)
+        stores[incremental] = {
+            "prices": {(r.symbol, r.date_key, r.close_price, r.volume) for r in wh.read("fact_prices").collect()},
+            "econ": {(r.series_id, r.date_key, r.value, r.change_percent) for r in wh.read("fact_economics").collect()},
+            "news": sorted(r.staged_id for r in wh.read("fact_news").collect()),
+            "keys": {(r.symbol, r.security_key) for r in wh.read("dim_security").collect()},
+        }
+    assert stores[True] == stores[False]
