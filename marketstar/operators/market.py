@@ -194,3 +194,22 @@ def breadth_history(bars_df: DataFrame) -> DataFrame:
         F.coalesce(F.col("avg_gain"), zero2).alias("avg_gain"),
         F.coalesce(F.col("avg_loss"), zero2).alias("avg_loss"),
     )
+
+
+def stale_securities(bars_df: DataFrame) -> DataFrame:
+    """Securities whose newest bar is older than the latest session, with the sessions they missed.
+
+    Sessions are the distinct bar dates, at most one per calendar day, so the
+    one ordered window that numbers them is bounded by the calendar length.
+    """
+    sessions = bars_df.select(F.col("full_date").alias("session")).distinct()
+    numbered_sessions = sessions.withColumn("n", F.row_number().over(Window.orderBy("session")))
+    last = bars_df.groupBy("symbol").agg(F.max("full_date").alias("last_date"))
+    latest = numbered_sessions.agg(F.max(F.struct("session", "n")).alias("latest"))
+    placed = last.join(numbered_sessions, last["last_date"] == numbered_sessions["session"])
+    return placed.select(
+        "symbol",
+        "last_date",
+        latest.select("latest.session").scalar().alias("latest_date"),
+        (latest.select("latest.n").scalar() - F.col("n")).cast("bigint").alias("sessions_missed"),
+    ).filter(F.col("sessions_missed") > 0)

@@ -147,6 +147,11 @@ def daily_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return market.daily_price_changes(FirstLoad.of_folder(spark, folder).symbol_bars)
 
 
+def stale_securities(spark: SparkSession, folder: str) -> DataFrame:
+    """Securities whose price feed stopped: newest bar before the latest session, sessions missed."""
+    return market.stale_securities(FirstLoad.of_folder(spark, folder).symbol_bars)
+
+
 # --- validation -------------------------------------------------------------------------
 
 

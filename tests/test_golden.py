@@ -189,3 +189,19 @@ def test_calendar(spark):
     assert cal.filter("is_weekend").count() == 1148
     jan7 = cal.filter(F.col("date_key") == 20240107).first()
     assert (jan7.quarter, jan7.is_weekend, jan7.day_name, jan7.month_name) == (1, True, "Sunday   ", "January  ")
+
+
+def test_stale_securities_against_a_brute_force_count(spark):
+    d = dt.date
+    rows = [("A", d(2024, 1, k), Decimal("1.00")) for k in (2, 3, 4, 5)]
+    rows += [("B", d(2024, 1, 2), Decimal("1.00")), ("B", d(2024, 1, 3), Decimal("1.00"))]
+    rows += [("C", d(2024, 1, 4), Decimal("1.00"))]
+    got = {r.symbol: (r.last_date, r.sessions_missed) for r in market.stale_securities(_bars(spark, rows)).collect()}
+    sessions = sorted({day for _, day, _ in rows})
+    want = {}
+    for sym in {s for s, _, _ in rows}:
+        last = max(day for s, day, _ in rows if s == sym)
+        missed = len([x for x in sessions if x > last])
+        if missed:
+            want[sym] = (last, missed)
+    assert got == want == {"B": (d(2024, 1, 3), 2), "C": (d(2024, 1, 4), 1)}
