@@ -62,6 +62,27 @@ def _watermark(warehouse: Warehouse, feed: str):
     return log.filter(F.col("feed") == feed).agg(F.max("staged_through")).first()[0]
 
 
+def _last_run(warehouse: Warehouse, feed: str):
+    log = warehouse.read_side("load_log", LOAD_LOG)
+    return log.filter(F.col("feed") == feed).agg(F.max("run_ts")).first()[0]
+
+
+def _news_candidates(raw_news: DataFrame, securities: DataFrame, mark, last_run) -> DataFrame:
+    """Staged news that can still load: hits staged after the last news load, and older hits
+    whose symbol joined the security dimension since then. Any other older hit was judged by
+    an earlier load with its symbol known, so its url is stored and it never loads again."""
+    if mark is None or last_run is None:
+        return raw_news
+    fresh = raw_news.filter(F.col("created_at") > F.lit(mark).cast("timestamp_ntz"))
+    woken = securities.filter(F.col("created_at") > F.lit(last_run).cast("timestamp_ntz")).select(
+        F.col("symbol").alias("symbol_searched")
+    )
+    waiting = raw_news.filter(F.col("created_at") <= F.lit(mark).cast("timestamp_ntz")).join(
+        woken, "symbol_searched", "left_semi"
+    )
+    return fresh.unionByName(waiting)
+
+
 def _newer(raw: DataFrame, mark) -> DataFrame:
     return raw if mark is None else raw.filter(F.col("created_at") > F.lit(mark).cast("timestamp_ntz"))
 
@@ -157,7 +178,9 @@ def run_transform(
     prices_on, news_on, econ_on = "prices" in feeds, "news" in feeds, "economics" in feeds
     warehouse.create()
     cur = {t: warehouse.read(t) for t in schemas.WAREHOUSE}
-    raw_news = staging["raw_news_articles"]
+    all_news = staging["raw_news_articles"]
+    news_mark = _watermark(warehouse, "news") if incremental else None
+    news_run = _last_run(warehouse, "news") if incremental else None
     price_mark = _watermark(warehouse, "prices") if incremental else None
     econ_mark = _watermark(warehouse, "economics") if incremental else None
     raw_prices = _newer(staging["raw_stock_prices"], price_mark)
@@ -211,7 +234,12 @@ def run_transform(
     d_news = (
         materialize(
             # The security dimension now holds every staged symbol, so it stands in for price staging.
-            facts.news_delta(cleaning.clean_news(raw_news, all_sec), all_sec, cur["fact_news"], run_ts=run_ts)
+            facts.news_delta(
+                cleaning.clean_news(_news_candidates(all_news, all_sec, news_mark, news_run), all_sec),
+                all_sec,
+                cur["fact_news"],
+                run_ts=run_ts,
+            )
         )
         if news_on else none("fact_news")
     )
@@ -283,6 +311,8 @@ def run_transform(
         marks.append(("prices", raw_prices))
     if econ_on:
         marks.append(("economics", raw_econ))
+    if news_on:
+        marks.append(("news", all_news))
     log = None
     for feed, rows in marks:
         entry = rows.agg(F.max("created_at").alias("staged_through")).select(

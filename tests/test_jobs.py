@@ -188,3 +188,27 @@ def test_pruned_second_load_equals_a_full_rescan(spark, sf0001, scratch):
             "keys": {(r.symbol, r.security_key) for r in wh.read("dim_security").collect()},
         }
     assert stores[True] == stores[False]
+
+
+def test_waiting_news_loads_when_its_symbol_arrives_in_a_prices_only_run(spark, scratch):
+    from tests.test_golden import news, prices
+
+    t1, t2, t3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
+    # Invented staging: a hit for XYZ waits until XYZ prices are staged by a later fetch.
+    hits = news(spark, [(1, "XYZ", "https://news.example/x", "2024-01-01T10:00:00Z", t1),
+                        (2, "AAPL", "https://news.example/a", "2024-01-01T10:00:00Z", t1)])
+    bars_1 = prices(spark, [(1, "AAPL", "2024-01-02", "1.00", "1")]).withColumn("created_at", F.lit(t1))
+    bars_2 = prices(spark, [(2, "XYZ", "2024-01-02", "1.00", "1")]).withColumn("created_at", F.lit(t2))
+    empty_econ = tables.read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", "raw_econ_data").limit(0)
+    loaded = {}
+    for incremental in (True, False):
+        wh = Warehouse(spark, os.path.join(scratch, f"wh-{incremental}"))
+        first = {"raw_stock_prices": bars_1, "raw_news_articles": hits, "raw_econ_data": empty_econ}
+        run_transform(spark, first, wh, on_error="quarantine", incremental=incremental, run_ts=t1)
+        later = dict(first, raw_stock_prices=bars_1.unionByName(bars_2))
+        run_transform(spark, later, wh, on_error="quarantine", incremental=incremental, feeds=("prices",),
+                      run_ts=t2)
+        run_transform(spark, later, wh, on_error="quarantine", incremental=incremental, feeds=("news",),
+                      run_ts=t3 + dt.timedelta(hours=1))
+        loaded[incremental] = sorted(r.staged_id for r in wh.read("fact_news").collect())
+    assert loaded[True] == loaded[False] == [1, 2]
