@@ -71,3 +71,12 @@ def utc_instant(text: Column) -> Column:
     ).otherwise(F.lit(0))
     shifted = F.timestamp_add("SECOND", -offset_s, local)
     return F.when(text.rlike(ISO_INSTANT), shifted)
+
+
+def wall_clock(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it (a ``datetime`` literal is first read as a local instant).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

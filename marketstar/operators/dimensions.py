@@ -2,7 +2,7 @@
 
 Dimensions are insert-only: a member, once given a surrogate key, keeps it.
 New members are numbered after the largest existing key in binary order of
-their natural key, using distributed numbering (no single-task window).
+their natural key (see ``marketstar.operators.ranking.dense_keys``).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.functions.calendar import day_name, is_weekend, month_name
-from marketstar.functions.parsing import date_key
+from marketstar.functions.parsing import date_key, wall_clock
 from marketstar.operators.cleaning import CALENDAR_END, CALENDAR_START
 from marketstar.operators.ranking import dense_keys
 
@@ -97,7 +97,7 @@ def security_members(raw_prices: DataFrame, existing: DataFrame | None = None, r
     keyed = dense_keys(new, "symbol", "security_key", start=max_key(existing, "security_key"))
     symbol = F.col("symbol")
     known = symbol.isin(*KNOWN_COMPANIES)
-    ts = F.lit(run_ts).cast("timestamp_ntz") if run_ts is not None else F.localtimestamp()
+    ts = wall_clock(run_ts) if run_ts is not None else F.localtimestamp()
     return keyed.select(
         F.col("security_key").cast("int").alias("security_key"),
         symbol.alias("symbol"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.arith import percent_change
-from marketstar.functions.parsing import month_key
+from marketstar.functions.parsing import month_key, wall_clock
 from marketstar.operators.cleaning import VERSION_COLUMNS, first_staged
 
 #: Stored change_percent is DECIMAL(8,4): a rounded change of 10,000% or more does not fit.
@@ -20,7 +20,7 @@ CHANGE_LIMIT = 10_000
 
 
 def _run_ts(run_ts):
-    return F.lit(run_ts).cast("timestamp_ntz") if run_ts is not None else F.localtimestamp()
+    return wall_clock(run_ts) if run_ts is not None else F.localtimestamp()
 
 
 def grain_id(entity_key: str) -> F.Column:

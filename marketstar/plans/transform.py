@@ -37,7 +37,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from marketstar import schemas
 from marketstar.functions.arith import percent_change
-from marketstar.functions.parsing import date_key
+from marketstar.functions.parsing import date_key, wall_clock
 from marketstar.operators import checks, cleaning, dimensions, facts
 from marketstar.session import shared_dir
 from marketstar.sources.warehouse import Warehouse
@@ -73,18 +73,18 @@ def _news_candidates(raw_news: DataFrame, securities: DataFrame, mark, last_run)
     an earlier load with its symbol known, so its url is stored and it never loads again."""
     if mark is None or last_run is None:
         return raw_news
-    fresh = raw_news.filter(F.col("created_at") > F.lit(mark).cast("timestamp_ntz"))
-    woken = securities.filter(F.col("created_at") > F.lit(last_run).cast("timestamp_ntz")).select(
+    fresh = raw_news.filter(F.col("created_at") > wall_clock(mark))
+    woken = securities.filter(F.col("created_at") > wall_clock(last_run)).select(
         F.col("symbol").alias("symbol_searched")
     )
-    waiting = raw_news.filter(F.col("created_at") <= F.lit(mark).cast("timestamp_ntz")).join(
+    waiting = raw_news.filter(F.col("created_at") <= wall_clock(mark)).join(
         woken, "symbol_searched", "left_semi"
     )
     return fresh.unionByName(waiting)
 
 
 def _newer(raw: DataFrame, mark) -> DataFrame:
-    return raw if mark is None else raw.filter(F.col("created_at") > F.lit(mark).cast("timestamp_ntz"))
+    return raw if mark is None else raw.filter(F.col("created_at") > wall_clock(mark))
 
 
 class LoadRejected(RuntimeError):
@@ -269,7 +269,7 @@ def run_transform(
                 continue
             rows = problems[name]
             stored = warehouse.read_side(name, schemas.relaxed(rows.schema).add("quarantined_at", "timestamp_ntz"))
-            fresh = _new_rows_by_id(rows, stored).withColumn("quarantined_at", F.lit(run_ts).cast("timestamp_ntz"))
+            fresh = _new_rows_by_id(rows, stored).withColumn("quarantined_at", wall_clock(run_ts))
             warehouse.append_side(name, fresh)
 
     # 5. dimensions before facts
@@ -316,7 +316,7 @@ def run_transform(
     log = None
     for feed, rows in marks:
         entry = rows.agg(F.max("created_at").alias("staged_through")).select(
-            F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"), F.lit(feed).alias("feed"), "staged_through"
+            wall_clock(run_ts).alias("run_ts"), F.lit(feed).alias("feed"), "staged_through"
         )
         log = entry if log is None else log.unionByName(entry)
     if log is not None:

@@ -18,16 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar import tables
+from marketstar.functions.parsing import wall_clock
+from marketstar.operators import checks, cleaning, dimensions, facts, latency, market, panels
 from marketstar.plans import replay, snapshot
 from marketstar.plans.load import run_load as load_job
 from marketstar.plans.load import stage_feeds
 from marketstar.plans.transform import run_transform as transform_job
 from marketstar.session import scratch_path
+from marketstar.sources import responses as landed
 from marketstar.sources.staging import StagingArea
 from marketstar.sources.warehouse import Warehouse
 from marketstar.streaming import load_stream
-from marketstar.operators import checks, cleaning, dimensions, facts, latency, market, panels
-from marketstar.sources import responses as landed
 
 #: The day the page questions are asked on; every look-back counts back from it.
 AS_OF = dt.date(2024, 2, 5)
@@ -446,7 +447,7 @@ def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 
 def _before(staging: dict[str, DataFrame], cutoff: dt.datetime) -> dict[str, DataFrame]:
-    return {name: df.filter(F.col("created_at") < F.lit(cutoff)) for name, df in staging.items()}
+    return {name: df.filter(F.col("created_at") < wall_clock(cutoff)) for name, df in staging.items()}
 
 
 def run_transform(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,14 +491,14 @@ def _two_runs(spark: SparkSession, folder: str, label: str, feeds, change_mode:
 def assign_keys_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Security keys over two loads: new symbols numbered after existing ones."""
     wh, second = _two_runs(spark, folder, "keys", feeds=("prices",))
-    run2 = F.lit(second.run_ts).cast("timestamp_ntz")
+    run2 = wall_clock(second.run_ts)
     return wh.read("dim_security").select(
         "symbol", "security_key", F.when(F.col("created_at") == run2, 2).otherwise(1).alias("first_run")
     )
 
 
 def _appended_by(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    return df.filter(F.col("created_at") == F.lit(run_ts).cast("timestamp_ntz"))
+    return df.filter(F.col("created_at") == wall_clock(run_ts))
 
 
 def incremental_price_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketstar import tables
+from marketstar.functions.parsing import wall_clock
 from marketstar.operators import cleaning, dimensions, facts
 from marketstar.plans import replay
 from marketstar.plans.load import stage_feeds
@@ -66,7 +67,7 @@ def test_retry_after_a_stop_finishes_without_duplicates(spark, sf0001, scratch):
 def test_incremental_runs_number_new_symbols_after_old_ones(spark, sf0001, scratch):
     staging = tables.staging(spark, sf0001)
     cutoff = dt.datetime(2024, 1, 19)
-    early = {k: v.filter(F.col("created_at") < F.lit(cutoff)) for k, v in staging.items()}
+    early = {k: v.filter(F.col("created_at") < wall_clock(cutoff)) for k, v in staging.items()}
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     run_transform(spark, early, wh, on_error="quarantine", feeds=("prices",))
     run1 = {r.symbol: r.security_key for r in wh.read("dim_security").collect()}
@@ -175,7 +176,7 @@ def test_stage_feeds_appends_after_given_ids(spark, sf0001, scratch):
 def test_pruned_second_load_equals_a_full_rescan(spark, sf0001, scratch):
     staging = tables.staging(spark, sf0001)
     cutoff = dt.datetime(2024, 1, 19)
-    early = {k: v.filter(F.col("created_at") < F.lit(cutoff)) for k, v in staging.items()}
+    early = {k: v.filter(F.col("created_at") < wall_clock(cutoff)) for k, v in staging.items()}
     stores = {}
     for incremental in (True, False):
         wh = Warehouse(spark, os.path.join(scratch, f"wh-{incremental}"))
@@ -197,8 +198,8 @@ def test_waiting_news_loads_when_its_symbol_arrives_in_a_prices_only_run(spark,
     # Invented staging: a hit for XYZ waits until XYZ prices are staged by a later fetch.
     hits = news(spark, [(1, "XYZ", "https://news.example/x", "2024-01-01T10:00:00Z", t1),
                         (2, "AAPL", "https://news.example/a", "2024-01-01T10:00:00Z", t1)])
-    bars_1 = prices(spark, [(1, "AAPL", "2024-01-02", "1.00", "1")]).withColumn("created_at", F.lit(t1))
-    bars_2 = prices(spark, [(2, "XYZ", "2024-01-02", "1.00", "1")]).withColumn("created_at", F.lit(t2))
+    bars_1 = prices(spark, [(1, "AAPL", "2024-01-02", "1.00", "1")]).withColumn("created_at", wall_clock(t1))
+    bars_2 = prices(spark, [(2, "XYZ", "2024-01-02", "1.00", "1")]).withColumn("created_at", wall_clock(t2))
     empty_econ = tables.read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", "raw_econ_data").limit(0)
     loaded = {}
     for incremental in (True, False):
