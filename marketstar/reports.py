@@ -606,7 +606,7 @@ def stream_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_load(spark: SparkSession, folder: str) -> DataFrame:
     """Landed responses streamed through staging into the warehouse; distinct keys per table."""
-    _, wh = _stream(spark, folder, "stream-load", warehouse=True)
+    _, wh = _stream(spark, folder, "stream-load", warehouse=True, refresh_as_of=AS_OF)
     return load_stream.distinct_keys(wh)
 
 

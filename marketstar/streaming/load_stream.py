@@ -17,6 +17,7 @@ as a late observation is still a valid, unseen key.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketstar import schemas
 from marketstar.plans.load import stage_feeds
+from marketstar.plans.snapshot import refresh_snapshot
 from marketstar.plans.transform import now_utc, run_transform
 from marketstar.sources.staging import StagingArea
 from marketstar.sources.warehouse import Warehouse
@@ -48,7 +50,12 @@ def stream_responses(
 
 
 class BatchLoader:
-    """What one micro-batch does: stage its responses, then optionally transform."""
+    """What one micro-batch does: stage its responses, then optionally transform and refresh.
+
+    With ``refresh_as_of`` set, the four page result tables are recomputed and
+    stored after every batch's load, so readers of the page always see results
+    of a complete load.
+    """
 
     def __init__(
         self,
@@ -56,11 +63,13 @@ class BatchLoader:
         warehouse: Warehouse | None = None,
         stage: Iterable[str] = STAGE_FEEDS,
         load: Iterable[str] = ("prices", "news", "economics"),
+        refresh_as_of: dt.date | None = None,
     ):
         self.area = area
         self.warehouse = warehouse
         self.stage = tuple(stage)
         self.load = tuple(load)
+        self.refresh_as_of = refresh_as_of
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -76,6 +85,8 @@ class BatchLoader:
                 run_ts=run_ts,
                 feeds=self.load,
             )
+            if self.refresh_as_of is not None:
+                refresh_snapshot(self.warehouse, self.refresh_as_of)
 
 
 def start_load_stream(
