@@ -57,14 +57,15 @@ LOAD_LOG = StructType(
 )
 
 
-def _watermark(warehouse: Warehouse, feed: str):
-    log = warehouse.read_side("load_log", LOAD_LOG)
-    return log.filter(F.col("feed") == feed).agg(F.max("staged_through")).first()[0]
-
+def _log_marks(warehouse: Warehouse) -> dict[str, tuple]:
+    """Per feed, (newest staged ``created_at`` loaded, last run) from the load log.
 
-def _last_run(warehouse: Warehouse, feed: str):
+    The log holds one row per feed and successful run, so it is read once and
+    reduced to one row per feed before it reaches the driver.
+    """
     log = warehouse.read_side("load_log", LOAD_LOG)
-    return log.filter(F.col("feed") == feed).agg(F.max("run_ts")).first()[0]
+    rows = log.groupBy("feed").agg(F.max("staged_through").alias("mark"), F.max("run_ts").alias("run")).collect()
+    return {r.feed: (r.mark, r.run) for r in rows}
 
 
 def _news_candidates(raw_news: DataFrame, securities: DataFrame, mark, last_run) -> DataFrame:
@@ -179,10 +180,10 @@ def run_transform(
     warehouse.create()
     cur = {t: warehouse.read(t) for t in schemas.WAREHOUSE}
     all_news = staging["raw_news_articles"]
-    news_mark = _watermark(warehouse, "news") if incremental else None
-    news_run = _last_run(warehouse, "news") if incremental else None
-    price_mark = _watermark(warehouse, "prices") if incremental else None
-    econ_mark = _watermark(warehouse, "economics") if incremental else None
+    marks_by_feed = _log_marks(warehouse) if incremental else {}
+    news_mark, news_run = marks_by_feed.get("news", (None, None))
+    price_mark = marks_by_feed.get("prices", (None, None))[0]
+    econ_mark = marks_by_feed.get("economics", (None, None))[0]
     raw_prices = _newer(staging["raw_stock_prices"], price_mark)
     raw_econ = _newer(staging["raw_econ_data"], econ_mark)
     # Staged text is typed once per run; rejects, conflicts and deltas all read the typed rows.
@@ -259,9 +260,16 @@ def run_transform(
                      .select(F.lit("fact_economics").alias("t")))
         .unionByName(d_news.groupBy("article_id").count().filter("count > 1").select(F.lit("fact_news").alias("t")))
     )
-    for name, df in {"not-null": nulls, "foreign-key": orphans, "unique": repeated}.items():
-        if not df.isEmpty():
-            raise LoadRejected(f"the load's deltas fail the {name} check")
+    failed = (
+        nulls.select(F.lit("not-null").alias("check"))
+        .unionByName(orphans.select(F.lit("foreign-key").alias("check")))
+        .unionByName(repeated.select(F.lit("unique").alias("check")))
+        .distinct()
+        .collect()
+    )
+    if failed:
+        names = ", ".join(sorted(r.check for r in failed))
+        raise LoadRejected(f"the load's deltas fail the {names} check")
 
     if on_error == "quarantine":
         for name in ("price_rejects", "observation_rejects"):
