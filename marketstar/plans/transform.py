@@ -207,8 +207,12 @@ def run_transform(
         problems["indicator_title_conflicts"] = cleaning.indicator_title_conflicts(raw_econ).join(
             cur["dim_economic_indicator"].select("series_id"), "series_id", "left_anti"
         )
-    if on_error == "fail":
-        found = [name for name, df in problems.items() if not df.isEmpty()]
+    if on_error == "fail" and problems:
+        tagged = None
+        for name, df in problems.items():
+            part = df.select(F.lit(name).alias("problem")).limit(1)
+            tagged = part if tagged is None else tagged.unionByName(part)
+        found = sorted(r.problem for r in tagged.collect())
         if found:
             raise LoadRejected(f"staging has rows that break the load: {', '.join(found)}")
 
