@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.display import change_text, direction, display_date, shortened
@@ -147,3 +147,21 @@ def panel_counts(news: DataFrame, indicators: DataFrame) -> DataFrame:
         F.count_if(F.col("is_news")).alias("news_count"),
         F.count_if(~F.col("is_news")).alias("economic_count"),
     )
+
+
+#: Securities on the volume leaderboard.
+VOLUME_LEADERS = 10
+
+
+def volume_leaders(history: DataFrame, limit: int = VOLUME_LEADERS) -> DataFrame:
+    """The ``limit`` securities with the most traded volume over the look-back, ties by symbol.
+
+    One partial aggregate per symbol, then a top-k that Spark plans as a
+    bounded take: no task ever holds more than ``limit`` rows per partition.
+    """
+    totals = history.groupBy("symbol", "company_name").agg(
+        F.sum("volume").alias("total_volume"), F.count(F.lit(1)).alias("sessions")
+    )
+    top = totals.orderBy(F.desc_nulls_last("total_volume"), F.asc("symbol")).limit(limit)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("total_volume"), "symbol")))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "symbol", "company_name", "total_volume", "sessions")

@@ -313,6 +313,11 @@ def volume_series(spark: SparkSession, folder: str) -> DataFrame:
     return panels.volume_series(price_history(spark, folder))
 
 
+def volume_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most-traded securities over the 30-day price history."""
+    return panels.volume_leaders(price_history(spark, folder))
+
+
 def panel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes of the news panel and of the whole indicator result."""
     w = FirstLoad.of_folder(spark, folder)
