@@ -173,3 +173,31 @@ def star_prices(fact_prices: DataFrame, dim_date: DataFrame, dim_security: DataF
         "close_price",
         "volume",
     )
+
+
+def year_over_year(fact_economics: DataFrame) -> DataFrame:
+    """Change of each observation against the same calendar date one year earlier.
+
+    An equi-join of the fact with itself on (indicator, date key - 10000): each
+    side holds one row per key, so the join emits at most one partner per row.
+    Rows without an observation a year earlier are left out; a zero base or a
+    change of 10,000% or more gives null.
+    """
+    now = fact_economics.select("indicator_key", "series_id", "date_key", "value")
+    before = fact_economics.select(
+        "indicator_key",
+        (F.col("date_key") + F.lit(10000)).alias("date_key"),
+        F.col("date_key").alias("year_before_key"),
+        F.col("value").alias("year_before_value"),
+    )
+    paired = now.join(before, ["indicator_key", "date_key"])
+    return paired.select(
+        "series_id",
+        "date_key",
+        "value",
+        "year_before_key",
+        "year_before_value",
+        percent_change(F.col("value"), F.col("year_before_value"), 4, 8, 4, limit=CHANGE_LIMIT).alias(
+            "change_percent"
+        ),
+    )

@@ -165,3 +165,11 @@ def volume_leaders(history: DataFrame, limit: int = VOLUME_LEADERS) -> DataFrame
     top = totals.orderBy(F.desc_nulls_last("total_volume"), F.asc("symbol")).limit(limit)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("total_volume"), "symbol")))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "symbol", "company_name", "total_volume", "sessions")
+
+
+def news_flow(fact_news: DataFrame, as_of: dt.date, days: int = NEWS_DAYS) -> DataFrame:
+    """Articles and distinct urls per symbol and day from ``as_of - days`` on."""
+    recent = fact_news.filter(on_or_after(since(as_of, days)))
+    return recent.groupBy("symbol", full_date().alias("full_date")).agg(
+        F.count(F.lit(1)).alias("articles"), F.count_distinct("url").alias("distinct_urls")
+    )

@@ -318,6 +318,16 @@ def volume_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return panels.volume_leaders(price_history(spark, folder))
 
 
+def news_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles per symbol and day over the seven-day news look-back."""
+    return panels.news_flow(FirstLoad.of_folder(spark, folder).fact_news, AS_OF)
+
+
+def indicator_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each observation's change against the same date one year earlier."""
+    return facts.year_over_year(FirstLoad.of_folder(spark, folder).fact_economics_inserted)
+
+
 def panel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes of the news panel and of the whole indicator result."""
     w = FirstLoad.of_folder(spark, folder)
