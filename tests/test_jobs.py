@@ -213,3 +213,15 @@ def test_waiting_news_loads_when_its_symbol_arrives_in_a_prices_only_run(spark,
                       run_ts=t3 + dt.timedelta(hours=1))
         loaded[incremental] = sorted(r.staged_id for r in wh.read("fact_news").collect())
     assert loaded[True] == loaded[False] == [1, 2]
+
+
+def test_second_staging_batch_continues_ids_from_the_log(spark, sf0001, scratch):
+    responses = tables.read_table(spark, sf0001, "responses")
+    first, second = responses.filter("response_id % 2 = 0"), responses.filter("response_id % 2 = 1")
+    area = StagingArea(spark, os.path.join(scratch, "staging"), tables.staging(spark, sf0001))
+    a = stage_feeds(spark, first, area, run_ts=dt.datetime(2030, 1, 1), feeds=("prices",))
+    b = stage_feeds(spark, second, area, run_ts=dt.datetime(2030, 1, 2), feeds=("prices",))
+    top_a = a.appended["raw_stock_prices"].agg(F.max("id")).first()[0]
+    assert b.appended["raw_stock_prices"].agg(F.min("id")).first()[0] == top_a + 1
+    ids = area.read("raw_stock_prices").groupBy("id").count().filter("count > 1").count()
+    assert ids == 0
