@@ -83,6 +83,32 @@ def previous_prices(bars_df: DataFrame) -> DataFrame:
     return _previous(last_two(bars_df))
 
 
+def day_changes(bars_df: DataFrame) -> DataFrame:
+    """The columns of :func:`price_changes` from one top-2 pass, without joining two sides.
+
+    Each symbol's top-2 row already holds its latest bar and the one before;
+    the previous close is the latest bar itself when it is older than the
+    global latest session, else the bar before.
+    """
+    two = last_two(bars_df)
+    latest_day = two.agg(F.max("b1.full_date")).scalar()
+    prev = F.when(F.col("b1.full_date") < latest_day, F.col("b1")).otherwise(F.col("b2"))
+    rows = two.select(
+        "symbol",
+        F.col("b1.security_key").alias("security_key"),
+        F.col("b1.close_price").alias("current_price"),
+        prev.getField("close_price").alias("previous_price"),
+        prev.isNotNull().alias("compared"),
+    ).filter(F.col("compared"))
+    return rows.select(
+        "symbol",
+        "security_key",
+        "current_price",
+        "previous_price",
+        percent_change(F.col("current_price"), F.col("previous_price"), 2, 19, 6).alias("price_change"),
+    )
+
+
 def latest_and_previous(bars_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides of the day's change from a single top-2 pass over the bars."""
     two = last_two(bars_df)

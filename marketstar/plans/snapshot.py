@@ -31,7 +31,7 @@ def page_results(warehouse: Warehouse, as_of: dt.date) -> dict[str, DataFrame]:
         "latest_news": panels.latest_news(warehouse.read("fact_news"), as_of),
         "recent_indicators": panels.recent_indicators(fe, ind, as_of),
         "market_breadth": market.market_breadth(
-            market.price_changes(*market.latest_and_previous(bars))
+            market.day_changes(bars)
         ),
     }
 
@@ -58,7 +58,7 @@ def snapshot_lines(warehouse: Warehouse, as_of: dt.date) -> DataFrame:
         F.to_json(F.struct("symbol", "dates", "prices", "volumes")).alias("json"),
     )
     bars = market.bars(fp)
-    breadth = market.market_breadth(market.price_changes(*market.latest_and_previous(bars)))
+    breadth = market.market_breadth(market.day_changes(bars))
     news = panels.latest_news(warehouse.read("fact_news"), as_of)
     indicators = panels.recent_indicators(warehouse.read("fact_economics"), warehouse.read("dim_economic_indicator"), as_of)
     counts = panels.panel_counts(news, indicators)

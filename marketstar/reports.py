@@ -129,13 +129,13 @@ def previous_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Percent change of each security from its previous close to its latest close."""
-    return market.price_changes(*market.latest_and_previous(FirstLoad.of_folder(spark, folder).bars))
+    return market.day_changes(FirstLoad.of_folder(spark, folder).bars)
 
 
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """How many securities rose, fell or stayed flat in the latest session, and by how much."""
     b = FirstLoad.of_folder(spark, folder).symbol_bars
-    return market.market_breadth(market.price_changes(*market.latest_and_previous(b)))
+    return market.market_breadth(market.day_changes(b))
 
 
 def breadth_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,6 +105,7 @@ def test_market_breadth_compares_with_the_global_latest_session(spark):
     )
     row = market.market_breadth(market.price_changes(*market.latest_and_previous(bars))).first()
     assert tuple(row) == (4, 1, 1, 2, Decimal("10.00"), Decimal("-5.00"))
+    assert tuple(market.market_breadth(market.day_changes(bars)).first()) == tuple(row)
     history = {r.session_date: r for r in market.breadth_history(bars).collect()}
     assert tuple(history[d(2024, 1, 30)])[1:] == tuple(row)
 

@@ -24,9 +24,12 @@ def test_stored_fact_plans(spark, sf0001, scratch):
     assert "PartitionFilters: [isnotnull(month_key" in text and "202401" in text
     wide = facts.star_prices(wh.read("fact_prices"), wh.read("dim_date"), wh.read("dim_security"))
     assert "BroadcastHashJoin" in plan(wide)
-    breadth = market.market_breadth(market.price_changes(*market.latest_and_previous(market.bars(wh.read("fact_prices")))))
+    breadth = market.market_breadth(market.day_changes(market.bars(wh.read("fact_prices"))))
     text = plan(breadth)
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert "WindowGroupLimit" in text and "Partial" in text
+    # The top-2 pass feeds both the day's change and the latest-session scalar: no self-join.
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" not in text
 
 
 def test_staging_scan_prunes_columns(spark, sf0001):
