@@ -13,7 +13,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar.llm import exact_dedup, line_dedup, mixing, quality, set_join, subwords, substring_dedup
+from marketstar.llm import (
+    exact_dedup,
+    line_dedup,
+    main_text,
+    mixing,
+    personal_data,
+    quality,
+    set_join,
+    substring_dedup,
+    subwords,
+    toxicity,
+)
 
 #: The subword model's file in the tokenizer folder.
 MODEL_FILE = "piece_bpe_32k.model"
@@ -46,11 +57,38 @@ def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", "row.source", "text", "n_dropped")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, from a model fitted to labelled ones.
+
+    A third of all documents, chosen by a checksum of their id, is held out of
+    the fitting, so that the model's accuracy can be measured on them.
+    """
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.fit_labelled(docs.select("doc_id", "text"), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, folder, "pages").select("page_id", "url", main_text.main_text()("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 90 % similar sets of three-word shingles."""
     return set_join.similar_groups(read(spark, folder, "documents"), width=3, percent=90)
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(read(spark, folder, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """A shuffled training mixture in which every source has the same share of the text."""
     mixed = mixing.mix_sources(read(spark, folder, "documents"))
