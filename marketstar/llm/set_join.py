@@ -15,9 +15,9 @@ The boundary is the largest size at which enumerating subsets costs less than
 keeping blocks. Every pair that meets is checked on the full sets.
 
 Equal sets are one class from the start. In a long list, as a large group of
-near copies makes, pairs are not spelt out: its members are compared by their
-rarest shingles, and each first with the most typical member of a list. More
-pairs follow only between members that are not yet connected.
+near copies makes, pairs are not spelt out. Its members are compared with the most
+typical one, and those that this leaves unconnected are looked up once more by
+what sets them apart from it.
 """
 
 from __future__ import annotations
@@ -177,29 +177,53 @@ def _rare_lists(sets: DataFrame, percent: int) -> DataFrame:
         "id", "own", F.explode(F.slice("common", F.lit(1), F.col("first"))).alias("s")).select("s.sign", "id", "own")
 
 
+def _recentred_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of still unconnected members of a list that can be linked at all.
+
+    ``members`` has ``sign, id, root``, the member's ``shingles`` and the
+    ``center`` of its list. Near copies differ little from the center, so each
+    is described by what it lacks or adds. Members that are not linked through
+    the center can only be linked if they deviate from it in the same places,
+    and then one of their rarest deviations is the same.
+    """
+    apart = F.concat(F.array_except("shingles", "center"), F.array_except("center", "shingles"))
+    each = members.select("sign", "id", "root", F.size("shingles").alias("n"), apart.alias("apart")).withColumn("d", F.size("apart"))
+    tokens = each.select("sign", "id", "root", "n", "d", F.explode("apart").alias("token")).checkpoint()
+    often = tokens.groupBy("sign", "token").agg(F.count("*").alias("f")).where("f > 1")
+    common = tokens.join(often, ["sign", "token"]).groupBy("sign", "id", "root", "n", "d").agg(
+        F.array_sort(F.collect_list(F.struct("f", "token"))).alias("common"))
+    placed = common.select("sign", "id", "root", "n", "d", F.posexplode("common").alias("at", "t"), (F.col("d") - F.size("common")).alias("own")).select(
+        "sign", "id", "root", "n", "d", (F.col("own") + F.col("at")).alias("at"), F.col("t.token").alias("token")).checkpoint()
+    a, b = placed.alias("a"), placed.alias("b")
+    allowed = F.floor((F.col("a.n") + F.col("b.n")) * (100 - percent) / (100 + percent))
+    return a.join(b, (F.col("a.sign") == F.col("b.sign")) & (F.col("a.token") == F.col("b.token"))
+                  & (F.col("a.id") < F.col("b.id")) & (F.col("a.root") != F.col("b.root"))
+                  & (2 * F.col("a.at") <= F.col("a.d") - F.col("b.d") + allowed)
+                  & (2 * F.col("b.at") <= F.col("b.d") - F.col("a.d") + allowed)).select(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def _connect_long_lists(lists: DataFrame, sets: DataFrame, edges: DataFrame, percent: int) -> DataFrame:
     """Links that connect all linked members of long lists, on top of the ``edges`` found so far.
 
-    In each round, every list whose members are not all connected compares them
-    with its most typical one, which then leaves the list. What is left once a
-    list is short is compared pair by pair.
+    Every member of a long list is first compared with its most typical one,
+    which has the fewest shingles of its own. In a group of near copies that
+    connects most of them.
     """
     lists = lists.checkpoint()
-    while True:
-        roots = components(edges)
-        member = lists.join(roots, lists["id"] == roots["node"], "left").select(
-            "sign", "id", "own", F.coalesce("root", "id").alias("root"))
-        state = member.groupBy("sign").agg(F.min(F.struct("own", "id", "root")).alias("hub"), F.min("root").alias("low"),
-                                           F.max("root").alias("high"), F.count("*").alias("size")).where("low < high").checkpoint()
-        open_lists = member.join(state, "sign").checkpoint()
-        if open_lists.isEmpty():
-            return edges
-        short = open_lists.where(F.col("size") <= SHORT_LIST)
-        pairs = _all_pairs(short.groupBy("sign").agg(F.collect_set("id").alias("members")))
-        star = open_lists.where((F.col("size") > SHORT_LIST) & (F.col("root") != F.col("hub.root"))).select(
-            F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
-        edges = edges.unionByName(_linked(pairs.unionByName(star).distinct(), sets, percent)).checkpoint()
-        lists = open_lists.where((F.col("size") > SHORT_LIST) & (F.col("id") != F.col("hub.id"))).select("sign", "id", "own")
+    state = lists.groupBy("sign").agg(F.min(F.struct("own", "id")).alias("hub"), F.count("*").alias("size")).select(
+        "sign", F.col("hub.id").alias("hub"), "size").checkpoint()
+    listed = lists.select("sign", "id").join(state, "sign").checkpoint()
+    pairs = _all_pairs(listed.where(F.col("size") <= SHORT_LIST).groupBy("sign").agg(F.collect_set("id").alias("members")))
+    long = listed.where(F.col("size") > SHORT_LIST)
+    star = long.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    edges = edges.unionByName(_linked(pairs.unionByName(star).distinct(), sets, percent)).checkpoint()
+    roots = components(edges)
+    rooted = long.join(roots, long["id"] == roots["node"], "left").select("sign", "id", "hub", F.coalesce("root", "id").alias("root"))
+    parted = rooted.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("sign")
+    members = (rooted.join(parted, "sign").join(sets.select("id", "shingles"), "id")
+               .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("center")), "hub"))
+    return edges.unionByName(_linked(_recentred_pairs(members, percent), sets, percent)).checkpoint()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
