@@ -37,6 +37,8 @@ from marketstar.session import shared_dir
 
 #: Up to this many members, all pairs of a list are compared.
 SHORT_LIST = 8
+#: Most rows of a table of a few numbers each (some 30 MB) that is sent to every task instead of moving the other side.
+BROADCAST_ROWS = 500_000
 #: What a row of a block list costs against a row of an enumerated subset: blocks of small sets meet by chance.
 BLOCK_COST = 8
 
@@ -147,6 +149,11 @@ def _signed(width: int, percent: int) -> Callable[[Column | str], Column]:
     return signed
 
 
+def _sized(table: DataFrame) -> DataFrame:
+    """Send a checkpointed table to all tasks if it is small enough; otherwise the join deals out both sides."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough."""
     of = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -244,19 +251,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     identity = ["n", "x", "y"]
     usable = signed.where("id is not null and n > 0")
     classes = usable.groupBy(*identity).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    first = usable.join(classes.where("copies > 1").withColumnRenamed("id", "first").checkpoint(), identity, "left").where(
+    first = usable.join(_sized(classes.where("copies > 1").withColumnRenamed("id", "first").checkpoint()), identity, "left").where(
         "first is null or first = id")
     members = first.select("id", F.explode("signs").alias("sign"))
     # Nearly all lists have one member; only their two ends and length are gathered.
     lists = members.groupBy("sign").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("size")).where("a < b").checkpoint()
     pairs = lists.where("size = 2").select("a", "b")
-    longer = members.join(lists.where("size > 2").select("sign", "size"), "sign").checkpoint()
+    longer = members.join(_sized(lists.where("size > 2").select("sign", "size")), "sign").checkpoint()
     short = longer.where(F.col("size") <= SHORT_LIST).groupBy("sign").agg(F.collect_set("id").alias("members"))
     pairs = pairs.unionByName(_all_pairs(short)).distinct().checkpoint()
     crowd = longer.where(F.col("size") > SHORT_LIST).select("id").distinct().withColumn("crowded", F.lit(True))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(crowd, "id", "full").checkpoint()
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
-    sets = texts.join(wanted, "id").select("id", "crowded", shingle_set(width)(F.col("text")).alias("shingles")).checkpoint()
+    sets = texts.join(_sized(wanted), "id").select("id", "crowded", shingle_set(width)(F.col("text")).alias("shingles")).checkpoint()
     edges = _linked(pairs, sets, percent).checkpoint()
     crowded = sets.where("crowded")
     if not crowded.isEmpty():
