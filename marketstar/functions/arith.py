@@ -61,9 +61,9 @@ def percent_change(
 
 
 def exact_ratio_percent(current: Column, previous: Column) -> Column:
-    """``(current - previous) * 100 / previous`` as Spark's decimal division gives it.
+    """``(current - previous) * 100 / previous`` to 21 decimal places.
 
-    Used where a mean of many changes is taken: the quotient keeps 13 or more
-    decimal places, far below the two places the mean is reported at.
+    Used where a mean of many changes is taken and rounded: so many places keep
+    a mean that lies exactly between two results where it is.
     """
-    return (current - previous) * F.lit(100) / previous
+    return ((current - previous) * F.lit(100)).cast("decimal(24,10)") / previous.cast("decimal(10,2)")

@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 #: A plain integer: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 #: Year-month-day with one- or two-digit month and day.
-YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def decimal_text(text: Column, precision: int, scale: int) -> Column:
@@ -54,7 +54,7 @@ def month_key(key: Column) -> Column:
 
 
 #: Matches an ISO-8601 instant: local date-time, optional fraction, optional 'Z' or offset.
-ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_INSTANT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def utc_instant(text: Column) -> Column:

@@ -30,10 +30,10 @@ def bars(fact_prices: DataFrame) -> DataFrame:
 
 
 def latest_session(bars_df: DataFrame) -> DataFrame:
-    """The greatest bar date and how many securities have a bar on it."""
-    per_day = bars_df.groupBy("full_date").agg(F.count(F.lit(1)).alias("symbols_on_latest"))
-    return per_day.orderBy(F.desc("full_date")).limit(1).select(
-        F.col("full_date").alias("latest_date"), "symbols_on_latest"
+    """One row: the greatest bar date and how many securities have a bar on it (null and 0 without bars)."""
+    per_day = bars_df.groupBy("full_date").agg(F.count(F.lit(1)).alias("n"))
+    return per_day.agg(F.max(F.struct("full_date", "n")).alias("last")).select(
+        F.col("last.full_date").alias("latest_date"), F.coalesce("last.n", F.lit(0)).alias("symbols_on_latest")
     )
 
 
@@ -134,7 +134,7 @@ def _breadth_aggs(current: str, previous: str) -> list:
     exact = exact_ratio_percent(F.col(current), F.col(previous))
 
     def mean(cond):
-        return F.coalesce(F.bround(F.avg(F.when(cond, exact)), 2), F.lit(0)).cast("decimal(16,2)")
+        return F.coalesce(F.bround(F.round(F.avg(F.when(cond, exact)), 15), 2), F.lit(0)).cast("decimal(16,2)")
 
     return [
         F.count(F.lit(1)).alias("total_securities"),

@@ -33,7 +33,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from marketstar import schemas
 from marketstar.functions.arith import percent_change
@@ -47,47 +46,6 @@ CHANGE_MODES = ("full", "pending")
 FEEDS = ("prices", "news", "economics")
 
 
-#: One row per feed and successful run: staged rows up to ``staged_through`` are loaded.
-LOAD_LOG = StructType(
-    [
-        StructField("run_ts", TimestampNTZType(), True),
-        StructField("feed", StringType(), True),
-        StructField("staged_through", TimestampNTZType(), True),
-    ]
-)
-
-
-def _log_marks(warehouse: Warehouse) -> dict[str, tuple]:
-    """Per feed, (newest staged ``created_at`` loaded, last run) from the load log.
-
-    The log holds one row per feed and successful run, so it is read once and
-    reduced to one row per feed before it reaches the driver.
-    """
-    log = warehouse.read_side("load_log", LOAD_LOG)
-    rows = log.groupBy("feed").agg(F.max("staged_through").alias("mark"), F.max("run_ts").alias("run")).collect()
-    return {r.feed: (r.mark, r.run) for r in rows}
-
-
-def _news_candidates(raw_news: DataFrame, securities: DataFrame, mark, last_run) -> DataFrame:
-    """Staged news that can still load: hits staged after the last news load, and older hits
-    whose symbol joined the security dimension since then. Any other older hit was judged by
-    an earlier load with its symbol known, so its url is stored and it never loads again."""
-    if mark is None or last_run is None:
-        return raw_news
-    fresh = raw_news.filter(F.col("created_at") > wall_clock(mark))
-    woken = securities.filter(F.col("created_at") > wall_clock(last_run)).select(
-        F.col("symbol").alias("symbol_searched")
-    )
-    waiting = raw_news.filter(F.col("created_at") <= wall_clock(mark)).join(
-        woken, "symbol_searched", "left_semi"
-    )
-    return fresh.unionByName(waiting)
-
-
-def _newer(raw: DataFrame, mark) -> DataFrame:
-    return raw if mark is None else raw.filter(F.col("created_at") > wall_clock(mark))
-
-
 class LoadRejected(RuntimeError):
     """Raised before any write when staging or deltas fail validation."""
 
@@ -152,7 +110,6 @@ def run_transform(
     run_ts: dt.datetime | None = None,
     after_write: Callable[[str], None] | None = None,
     feeds: Iterable[str] = FEEDS,
-    incremental: bool = True,
 ) -> TransformResult:
     """Load all staging into ``warehouse``; return table counts and what was appended.
 
@@ -160,13 +117,8 @@ def run_transform(
     (for progress reporting or to stop a run part way, as a test does).
     ``feeds`` limits the run to some of "prices", "news" and "economics".
 
-    With ``incremental`` (the default), price and observation staging is read
-    only past the newest ``created_at`` an earlier successful run loaded: any
-    key with a clean row staged before that is already stored, so new keys,
-    their first staged versions and their conflicts all lie in newer rows.
-    This relies on staging being append-only with ``created_at`` stamped at
-    append time. News is always read whole, because staged hits that waited
-    for their symbol must be judged again.
+    Every run reads all staging. What is stored already is left out by key, so
+    rows that were committed late, with an older ``created_at``, load as well.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -180,12 +132,7 @@ def run_transform(
     warehouse.create()
     cur = {t: warehouse.read(t) for t in schemas.WAREHOUSE}
     all_news = staging["raw_news_articles"]
-    marks_by_feed = _log_marks(warehouse) if incremental else {}
-    news_mark, news_run = marks_by_feed.get("news", (None, None))
-    price_mark = marks_by_feed.get("prices", (None, None))[0]
-    econ_mark = marks_by_feed.get("economics", (None, None))[0]
-    raw_prices = _newer(staging["raw_stock_prices"], price_mark)
-    raw_econ = _newer(staging["raw_econ_data"], econ_mark)
+    raw_prices, raw_econ = staging["raw_stock_prices"], staging["raw_econ_data"]
     # Staged text is typed once per run; rejects, conflicts and deltas all read the typed rows.
     typed_p = materialize(cleaning.typed_prices(raw_prices)) if prices_on else None
     typed_o = materialize(cleaning.typed_observations(raw_econ)) if econ_on else None
@@ -240,7 +187,7 @@ def run_transform(
         materialize(
             # The security dimension now holds every staged symbol, so it stands in for price staging.
             facts.news_delta(
-                cleaning.clean_news(_news_candidates(all_news, all_sec, news_mark, news_run), all_sec),
+                cleaning.clean_news(all_news, all_sec),
                 all_sec,
                 cur["fact_news"],
                 run_ts=run_ts,
@@ -275,6 +222,13 @@ def run_transform(
         names = ", ".join(sorted(r.check for r in failed))
         raise LoadRejected(f"the load's deltas fail the {names} check")
 
+    if econ_on:
+        update = facts.with_full_history_change if change_mode == "full" else pending_change_update
+        if on_error == "fail":  # before anything is written
+            whole = cur["fact_economics"].unionByName(d_econ.select(*cur["fact_economics"].columns))
+            if not update(whole).filter(F.col("change_percent").isNull()).isEmpty():
+                raise LoadRejected("a change of 10,000% or more does not fit change_percent")
+
     if on_error == "quarantine":
         for name in ("price_rejects", "observation_rejects"):
             if name not in problems:
@@ -304,13 +258,7 @@ def run_transform(
     # 6. change update
     if econ_on:
         stored = warehouse.read("fact_economics")
-        if change_mode == "full":
-            updated = facts.with_full_history_change(stored)
-        else:
-            updated = pending_change_update(stored)
-        updated = materialize(updated)
-        if on_error == "fail" and not updated.filter(F.col("change_percent").isNull()).isEmpty():
-            raise LoadRejected("a change of 10,000% or more does not fit change_percent")
+        updated = materialize(update(stored))
         differs = updated.alias("u").join(stored.alias("s"), "id").filter(
             ~F.col("u.change_percent").eqNullSafe(F.col("s.change_percent"))
         )
@@ -318,20 +266,4 @@ def run_transform(
             warehouse.replace("fact_economics", updated)
         notify("change_percent")
 
-    marks = []
-    if prices_on:
-        marks.append(("prices", raw_prices))
-    if econ_on:
-        marks.append(("economics", raw_econ))
-    if news_on:
-        marks.append(("news", all_news))
-    log = None
-    for feed, rows in marks:
-        entry = rows.agg(F.max("created_at").alias("staged_through")).select(
-            wall_clock(run_ts).alias("run_ts"), F.lit(feed).alias("feed"), "staged_through"
-        )
-        log = entry if log is None else log.unionByName(entry)
-    if log is not None:
-        warehouse.append_side("load_log", log.filter(F.col("staged_through").isNotNull()))
-
     return TransformResult(counts=warehouse.counts(), appended=appended, deltas=deltas, run_ts=run_ts)

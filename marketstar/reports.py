@@ -604,8 +604,9 @@ def _stream(spark: SparkSession, folder: str, label: str, warehouse: bool, **loa
     area = StagingArea(spark, scratch_path(spark, f"{label}-staging"))
     wh = _fresh_warehouse(spark, label) if warehouse else None
     loader = load_stream.BatchLoader(area, wh, **loader_args)
+    # As a pattern, the name matches a table of one file as well as a folder of files.
     query = load_stream.start_load_stream(
-        spark, folder, scratch_path(spark, f"{label}-checkpoint"), loader, file_glob="responses.parquet"
+        spark, f"{folder.rstrip('/')}/responses.{{parquet}}", scratch_path(spark, f"{label}-checkpoint"), loader
     )
     query.awaitTermination()
     return area, wh

@@ -55,6 +55,12 @@ def _has(keys: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(keys, key), F.lit(False))
 
 
+def _is_object(body: Column) -> Column:
+    """Whether the body is one JSON object with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
+
+
 def _text_at(body: Column, key: str) -> Column:
     return F.get_json_object(body, f"$['{key}']")
 
@@ -69,7 +75,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     news_ok = F.coalesce(F.get_json_object(body, "$.status") == "ok", F.lit(False))
     status = (
         F.when(http_error, "http_error")
-        .when(body.isNull() | keys.isNull(), "malformed")
+        .when(~_is_object(body), "malformed")
         .when(feed == PRICES,
               F.when(_has(keys, PRICE_ERROR_KEY), "api_error")
               .when(_has(keys, PRICE_LIMIT_KEY), "rate_limited")
@@ -159,8 +165,8 @@ def ingest_news(triaged: DataFrame) -> DataFrame:
 
 def ingest_series_titles(responses: DataFrame) -> DataFrame:
     """Series title per metadata response: the first entry's title, else the series id."""
-    r = distinct_responses(responses).filter(
-        (F.col("feed") == SERIES) & (F.col("http_status") == 200) & F.json_object_keys(F.col("body")).isNotNull()
+    r = distinct_responses(responses.filter((F.col("feed") == SERIES) & (F.col("http_status") == 200))).filter(
+        _is_object(F.col("body"))
     )
     first = F.get(F.from_json("body", "struct<seriess: array<map<string, string>>>").getField("seriess"), 0)
     title = F.try_element_at(first, F.lit("title"))

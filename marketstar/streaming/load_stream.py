@@ -35,15 +35,10 @@ STAGE_FEEDS = ("prices", "news", "observations")
 
 
 def stream_responses(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed responses in folder ``source`` as a stream, with the landing schema declared up front.
-
-    ``file_glob`` restricts the stream to matching file names in the folder.
-    """
+    """Landed responses in ``source``, a folder or a file pattern, as a stream with the landing schema."""
     reader = spark.readStream.schema(schemas.relaxed(schemas.RESPONSES))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -96,11 +91,10 @@ def start_load_stream(
     loader: BatchLoader,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what has landed and stops."""
     writer = (
-        stream_responses(spark, source, max_files_per_trigger, file_glob)
+        stream_responses(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(loader)
         .option("checkpointLocation", checkpoint)
     )

@@ -206,3 +206,32 @@ def test_stale_securities_against_a_brute_force_count(spark):
         if missed:
             want[sym] = (last, missed)
     assert got == want == {"B": (d(2024, 1, 3), 2), "C": (d(2024, 1, 4), 1)}
+
+
+def test_breadth_means_round_half_to_even_on_exact_changes(spark):
+    # Closes made up so that the mean change is exactly 0.015 percent.
+    rows = [("600.05",), ("600.11",), ("600.11",)]
+    changes = spark.createDataFrame(rows, "c string").select(
+        F.col("c").cast("decimal(10,2)").alias("current_price"), F.lit("600.00").cast("decimal(10,2)").alias("previous_price"))
+    assert market.market_breadth(changes).first().avg_gain == Decimal("0.02")
+
+
+def test_latest_session_of_no_bars_is_one_row(spark):
+    bars = spark.createDataFrame([], "symbol string, security_key int, full_date date, date_key int, close_price decimal(10,2)")
+    assert [tuple(r) for r in market.latest_session(bars).collect()] == [(None, 0)]
+
+
+def test_text_that_ends_in_a_line_feed_is_malformed(spark):
+    raw = prices(spark, [(1, "AAPL", "2024-01-02", "5\n", "1"), (2, "AAPL", "2024-01-03\n", "5", "1"), (3, "AAPL", "2024-01-04", "5", "1")])
+    assert [r.id for r in cleaning.clean_prices(raw).collect()] == [3]
+
+
+def test_text_after_a_json_object_is_malformed(spark):
+    from marketstar.sources.responses import ingest_series_titles, triage_responses
+
+    # Made-up bodies: a complete object, and one with an error page behind it.
+    rows = [(i, feed, "GDP", 1, 200, TS, body) for i, (feed, body) in enumerate(
+        [("news", '{"status":"ok"}'), ("news", '{"status":"ok"}<html>'), ("series", '{"seriess":[]}{}'), ("series", '{"seriess":[]}')])]
+    landed = spark.createDataFrame(rows, "response_id long, feed string, request_key string, request_seq int, http_status int, fetched_at timestamp_ntz, body string")
+    assert [r.status for r in triage_responses(landed).orderBy("response_id").collect()] == ["ok", "malformed", "malformed", "ok"]
+    assert [r.response_id for r in ingest_series_titles(landed).collect()] == [3]

@@ -173,22 +173,52 @@ def test_stage_feeds_appends_after_given_ids(spark, sf0001, scratch):
     assert set(again.counts.values()) == {0}
 
 
-def test_pruned_second_load_equals_a_full_rescan(spark, sf0001, scratch):
-    staging = tables.staging(spark, sf0001)
-    cutoff = dt.datetime(2024, 1, 19)
-    early = {k: v.filter(F.col("created_at") < wall_clock(cutoff)) for k, v in staging.items()}
-    stores = {}
-    for incremental in (True, False):
-        wh = Warehouse(spark, os.path.join(scratch, f"wh-{incremental}"))
-        run_transform(spark, early, wh, on_error="quarantine", incremental=incremental)
-        run_transform(spark, staging, wh, on_error="quarantine", incremental=incremental)
-        stores[incremental] = {
-            "prices": {(r.symbol, r.date_key, r.close_price, r.volume) for r in wh.read("fact_prices").collect()},
-            "econ": {(r.series_id, r.date_key, r.value, r.change_percent) for r in wh.read("fact_economics").collect()},
-            "news": sorted(r.staged_id for r in wh.read("fact_news").collect()),
-            "keys": {(r.symbol, r.security_key) for r in wh.read("dim_security").collect()},
-        }
-    assert stores[True] == stores[False]
+def test_rows_committed_late_load_in_the_next_run(spark, scratch):
+    from tests.test_golden import news, prices
+
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    # Invented staging: the second batch is committed after the first run, but stamped before it.
+    bar = lambda i, symbol, at: prices(spark, [(i, symbol, "2024-01-02", "1.00", "1")]).withColumn("created_at", wall_clock(at))
+    hit = lambda i, symbol, at: news(spark, [(i, symbol, f"https://news.example/{i}", "2024-01-01T10:00:00Z", at)])
+    econ = tables.read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", "raw_econ_data").limit(0)
+    value = lambda i, series, at: spark.createDataFrame(
+        [(i, series, "2024-01-01", "1.5", series, at)], "id long, series_id string, series_date string, series_value string, series_name string, created_at timestamp_ntz"
+    ).select(*econ.columns)
+    first = {"raw_stock_prices": bar(1, "AAPL", t2), "raw_news_articles": hit(1, "AAPL", t2), "raw_econ_data": value(1, "GDP", t2)}
+    both = {"raw_stock_prices": first["raw_stock_prices"].unionByName(bar(2, "XYZ", t1)),
+            "raw_news_articles": first["raw_news_articles"].unionByName(hit(2, "XYZ", t1)),
+            "raw_econ_data": first["raw_econ_data"].unionByName(value(2, "LATE", t1))}
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    run_transform(spark, first, wh, on_error="quarantine")
+    run_transform(spark, both, wh, on_error="quarantine")
+    assert {r.symbol for r in wh.read("fact_prices").collect()} == {r.symbol for r in wh.read("dim_security").collect()} == {"AAPL", "XYZ"}
+    assert sorted(r.staged_id for r in wh.read("fact_news").collect()) == [1, 2]
+    assert {r.series_id for r in wh.read("fact_economics").collect()} == {"GDP", "LATE"}
+
+
+def test_fail_mode_writes_nothing_when_a_change_is_too_large(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    given = {k: v.limit(0) for k, v in tables.staging(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").items()}
+    rows = [(1, "GDP", "2024-01-01", "0.001", "GDP", t), (2, "GDP", "2024-02-01", "900", "GDP", t)]
+    econ = spark.createDataFrame(rows, "id long, series_id string, series_date string, series_value string, series_name string, created_at timestamp_ntz")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    with pytest.raises(LoadRejected):
+        run_transform(spark, given | {"raw_econ_data": econ.select(*given["raw_econ_data"].columns)}, wh, on_error="fail")
+    assert wh.read("fact_economics").isEmpty() and wh.read("dim_economic_indicator").isEmpty()
+
+
+def test_series_titles_do_not_depend_on_batches(spark, scratch):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(1, "series", "GDP", 1, 200, at, '{"seriess": [{"id": "GDP", "title": "Gross Domestic Product"}]}'),
+            (2, "observations", "GDP", 1, 200, at + dt.timedelta(hours=1), '{"observations": [{"date": "2023-10-01", "value": "1.5"}]}')]
+    landed = spark.createDataFrame(rows, "response_id long, feed string, request_key string, request_seq int, http_status int, fetched_at timestamp_ntz, body string")
+    names = []
+    for label, batches in (("one", [landed]), ("two", [landed.where("response_id = 1"), landed.where("response_id = 2")])):
+        area = StagingArea(spark, os.path.join(scratch, label))
+        for batch in batches:
+            stage_feeds(spark, batch, area, run_ts=at)
+        names.append([r.series_name for r in area.read("raw_econ_data").collect()])
+    assert names == [["Gross Domestic Product"]] * 2
 
 
 def test_waiting_news_loads_when_its_symbol_arrives_in_a_prices_only_run(spark, scratch):
@@ -201,18 +231,13 @@ def test_waiting_news_loads_when_its_symbol_arrives_in_a_prices_only_run(spark,
     bars_1 = prices(spark, [(1, "AAPL", "2024-01-02", "1.00", "1")]).withColumn("created_at", wall_clock(t1))
     bars_2 = prices(spark, [(2, "XYZ", "2024-01-02", "1.00", "1")]).withColumn("created_at", wall_clock(t2))
     empty_econ = tables.read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", "raw_econ_data").limit(0)
-    loaded = {}
-    for incremental in (True, False):
-        wh = Warehouse(spark, os.path.join(scratch, f"wh-{incremental}"))
-        first = {"raw_stock_prices": bars_1, "raw_news_articles": hits, "raw_econ_data": empty_econ}
-        run_transform(spark, first, wh, on_error="quarantine", incremental=incremental, run_ts=t1)
-        later = dict(first, raw_stock_prices=bars_1.unionByName(bars_2))
-        run_transform(spark, later, wh, on_error="quarantine", incremental=incremental, feeds=("prices",),
-                      run_ts=t2)
-        run_transform(spark, later, wh, on_error="quarantine", incremental=incremental, feeds=("news",),
-                      run_ts=t3 + dt.timedelta(hours=1))
-        loaded[incremental] = sorted(r.staged_id for r in wh.read("fact_news").collect())
-    assert loaded[True] == loaded[False] == [1, 2]
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    first = {"raw_stock_prices": bars_1, "raw_news_articles": hits, "raw_econ_data": empty_econ}
+    run_transform(spark, first, wh, on_error="quarantine", run_ts=t1)
+    later = dict(first, raw_stock_prices=bars_1.unionByName(bars_2))
+    run_transform(spark, later, wh, on_error="quarantine", feeds=("prices",), run_ts=t2)
+    run_transform(spark, later, wh, on_error="quarantine", feeds=("news",), run_ts=t3)
+    assert sorted(r.staged_id for r in wh.read("fact_news").collect()) == [1, 2]
 
 
 def test_second_staging_batch_continues_ids_from_the_log(spark, sf0001, scratch):

@@ -31,3 +31,10 @@ def test_stream_load_distinct_keys(spark, sf0001):
     }
     got = {row.table_name: row.distinct_keys for row in reports.stream_load(spark, sf0001).collect()}
     assert got == want
+
+
+def test_a_folder_of_files_streams_like_a_single_file(spark, sf0001, scratch):
+    table = spark.read.parquet(f"{sf0001}/responses.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/responses.parquet")
+    rows = lambda folder: sorted(map(tuple, reports.stream_staging(spark, folder).collect()))
+    assert rows(scratch) == rows(sf0001) and any(n > 0 for _, n in rows(scratch))
