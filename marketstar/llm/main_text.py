@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Share of the page's best ratio that a node needs.
 THRESHOLD = 0.1
 #: Weight of text outside the element that a page marks as its main part, where it has one.
-OUTSIDE_MAIN = 0.03
+OUTSIDE_MAIN = 0.003
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[/a-zA-Z][^<>]*\Z""",
