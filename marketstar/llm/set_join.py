@@ -7,8 +7,8 @@ size, so small and large sets are found in different ways:
   the fixed sizes that a partner must share are enumerated; linked sets meet in
   an equal subset.
 * A *heavy* set is looked up in inverted lists. Shingles are dealt by hash into
-  one more block than linked sets of that size can differ in, so linked sets are
-  equal in at least one block, and the list of a block's exact content holds all
+  a few more blocks than linked sets of that size can differ in, so linked sets
+  are equal in at least one of them, and the list of a block's exact content holds all
   possible partners. A single common shingle never makes a long list.
 
 The boundary is the largest size at which enumerating subsets costs less than
@@ -85,12 +85,18 @@ def signatures(shingles: np.ndarray, percent: int, bounds: np.ndarray) -> np.nda
     at = int(np.searchsorted(bounds, n))
     classes = ([at] if at else []) + ([at + 1] if 100 * n >= percent * (bounds[at] + 1) else [])
     for c in classes:
-        blocks = most_apart(int(bounds[c]), percent) + 1
+        apart = most_apart(int(bounds[c]), percent)
+        spare = 2 + apart // 16
+        blocks = apart + 1 + spare
         block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
-        content = np.zeros(blocks, np.uint64)  # an empty block is a content too
-        content[block[first].astype(np.int64)] = np.add.reduceat(spread, first)
-        found.append(mix(content + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40))))
+        filled = block[first].astype(np.int64)
+        content = np.zeros(blocks, np.uint64)
+        content[filled] = np.add.reduceat(spread, first)
+        signs = mix(content + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40)))
+        # Linked sets are equal in more blocks than there are spare ones. Those can all be empty only if both sets
+        # have that many empty blocks, so that other sets need no lists for theirs, which would be very long.
+        found.append(signs[filled] if blocks - len(filled) <= spare else signs)
     return np.concatenate(found)
 
 
