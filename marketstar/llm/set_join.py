@@ -163,7 +163,11 @@ def _sized(table: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough."""
     of = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    # Sizes alone rule out many pairs, before any set travels with its pair.
+    sizes = lambda name: sets.select(F.col("id").alias(name), F.size("shingles").alias(f"n_{name}"))
+    near = pairs.join(sizes("a"), "a").join(sizes("b"), "b").where(
+        100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b").distinct()
+    both = near.join(of("a"), "a").join(of("b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     size = F.size("set_a") + F.size("set_b")
     return both.withColumn("shared", shared).where(100 * F.col("shared") >= percent * (size - F.col("shared"))).select("a", "b")
