@@ -8,8 +8,9 @@ size, so small and large sets are found in different ways:
   an equal subset.
 * A *heavy* set is looked up in inverted lists. Shingles are dealt by hash into
   a few more blocks than linked sets of that size can differ in, so linked sets
-  are equal in at least one of them, and the list of a block's exact content holds all
-  possible partners. A single common shingle never makes a long list.
+  are equal in some of them, and the list of a block's exact content holds all
+  possible partners. Large sets have to meet in several lists, as a common
+  passage puts sets that are not linked into one or two.
 
 The boundary is the largest size at which enumerating subsets costs less than
 keeping blocks. Every pair that meets is checked on the full sets.
@@ -41,6 +42,11 @@ SHORT_LIST = 8
 BROADCAST_ROWS = 500_000
 #: What a row of a block list costs against a row of an enumerated subset: blocks of small sets meet by chance.
 BLOCK_COST = 8
+#: Sets that may differ in so many shingles or more are *firm*: they are equal to every linked set in FIRM_BLOCKS blocks.
+FIRM_APART = 12
+FIRM_BLOCKS = 4
+#: A firm set is crowded from so many long lists on. One with fewer meets each linked set in two short lists at least.
+CROWDED_LISTS = FIRM_BLOCKS - 1
 
 
 def most_missing(n: int, percent: int) -> int:
@@ -72,7 +78,7 @@ def size_classes(percent: int) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
-    """Numbers of which two linked sets have at least one in common.
+    """Numbers of which two linked sets have at least one in common, and FIRM_BLOCKS if one of them is firm.
 
     ``shingles`` are sorted and distinct; ``bounds`` are the ``size_classes``.
     """
@@ -86,8 +92,8 @@ def signatures(shingles: np.ndarray, percent: int, bounds: np.ndarray) -> np.nda
     classes = ([at] if at else []) + ([at + 1] if 100 * n >= percent * (bounds[at] + 1) else [])
     for c in classes:
         apart = most_apart(int(bounds[c]), percent)
-        spare = 2 + apart // 16
-        blocks = apart + 1 + spare
+        spare = 4 + apart // 6  # empty blocks of nearly any set
+        blocks = apart + (FIRM_BLOCKS if apart >= FIRM_APART else 1) + spare
         block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         filled = block[first].astype(np.int64)
@@ -160,6 +166,23 @@ def _sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def _firm(n: Column, percent: int) -> Column:
+    return 2 * n * (100 - percent) >= FIRM_APART * (100 + percent)
+
+
+def _plausible(met: DataFrame, sizes: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that may be linked, from one row for each short list in which they ``met``.
+
+    Pairs of two crowded sets are left out, as those are compared in another way.
+    """
+    known = sizes.join(crowd.withColumn("crowded", F.lit(True)), "id", "left").select("id", "n", F.col("crowded").isNotNull().alias("crowded"))
+    of = lambda name: known.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("crowded").alias(f"crowded_{name}"))
+    pairs = met.groupBy("a", "b").agg(F.count("*").alias("lists")).join(of("a"), "a").join(of("b"), "b")
+    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    return pairs.where(~(F.col("crowded_a") & F.col("crowded_b")) & (100 * small >= percent * large)
+                       & ((F.col("lists") > FIRM_BLOCKS - CROWDED_LISTS) | ~_firm(large, percent))).select("a", "b").distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough."""
     of = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -176,7 +199,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _all_pairs(lists: DataFrame) -> DataFrame:
     """Every pair of each list of ``members``, an array that SHORT_LIST bounds."""
     one = lists.select("members", F.explode("members").alias("a"))
-    return one.select("a", F.explode("members").alias("b")).where("a < b").distinct()
+    return one.select("a", F.explode("members").alias("b")).where("a < b")
 
 
 def _rare_lists(sets: DataFrame, percent: int) -> DataFrame:
@@ -195,25 +218,25 @@ def _rare_lists(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _recentred_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of still unconnected members of a list that can be linked at all.
+    """Pairs of still unconnected members around a hub that can be linked at all.
 
-    ``members`` has ``sign, id, root``, the member's ``shingles`` and the
-    ``center`` of its list. Near copies differ little from the center, so each
+    ``members`` has ``hub, id, root``, the member's ``shingles`` and those of
+    its hub as ``center``. Near copies differ little from the center, so each
     is described by what it lacks or adds. Members that are not linked through
     the center can only be linked if they deviate from it in the same places,
     and then one of their rarest deviations is the same.
     """
     apart = F.concat(F.array_except("shingles", "center"), F.array_except("center", "shingles"))
-    each = members.select("sign", "id", "root", F.size("shingles").alias("n"), apart.alias("apart")).withColumn("d", F.size("apart"))
-    tokens = each.select("sign", "id", "root", "n", "d", F.explode("apart").alias("token")).checkpoint()
-    often = tokens.groupBy("sign", "token").agg(F.count("*").alias("f")).where("f > 1")
-    common = tokens.join(often, ["sign", "token"]).groupBy("sign", "id", "root", "n", "d").agg(
+    each = members.select("hub", "id", "root", F.size("shingles").alias("n"), apart.alias("apart")).withColumn("d", F.size("apart"))
+    tokens = each.select("hub", "id", "root", "n", "d", F.explode("apart").alias("token")).checkpoint()
+    often = tokens.groupBy("hub", "token").agg(F.count("*").alias("f")).where("f > 1")
+    common = tokens.join(often, ["hub", "token"]).groupBy("hub", "id", "root", "n", "d").agg(
         F.array_sort(F.collect_list(F.struct("f", "token"))).alias("common"))
-    placed = common.select("sign", "id", "root", "n", "d", F.posexplode("common").alias("at", "t"), (F.col("d") - F.size("common")).alias("own")).select(
-        "sign", "id", "root", "n", "d", (F.col("own") + F.col("at")).alias("at"), F.col("t.token").alias("token")).checkpoint()
+    placed = common.select("hub", "id", "root", "n", "d", F.posexplode("common").alias("at", "t"), (F.col("d") - F.size("common")).alias("own")).select(
+        "hub", "id", "root", "n", "d", (F.col("own") + F.col("at")).alias("at"), F.col("t.token").alias("token")).checkpoint()
     a, b = placed.alias("a"), placed.alias("b")
     allowed = F.floor((F.col("a.n") + F.col("b.n")) * (100 - percent) / (100 + percent))
-    return a.join(b, (F.col("a.sign") == F.col("b.sign")) & (F.col("a.token") == F.col("b.token"))
+    return a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.token") == F.col("b.token"))
                   & (F.col("a.id") < F.col("b.id")) & (F.col("a.root") != F.col("b.root"))
                   & (2 * F.col("a.at") <= F.col("a.d") - F.col("b.d") + allowed)
                   & (2 * F.col("b.at") <= F.col("b.d") - F.col("a.d") + allowed)).select(
@@ -236,9 +259,11 @@ def _connect_long_lists(lists: DataFrame, sets: DataFrame, edges: DataFrame, per
     star = long.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
     edges = edges.unionByName(_linked(pairs.unionByName(star).distinct(), sets, percent)).checkpoint()
     roots = components(edges)
-    rooted = long.join(roots, long["id"] == roots["node"], "left").select("sign", "id", "hub", F.coalesce("root", "id").alias("root"))
-    parted = rooted.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("sign")
-    members = (rooted.join(parted, "sign").join(sets.select("id", "shingles"), "id")
+    # A group of near copies has many lists with the same hub; their members are taken together.
+    around = long.select("hub", "id").distinct()
+    rooted = around.join(roots, around["id"] == roots["node"], "left").select("hub", "id", F.coalesce("root", "id").alias("root")).checkpoint()
+    parted = rooted.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("hub")
+    members = (rooted.join(parted, "hub").join(sets.select("id", "shingles"), "id")
                .join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("center")), "hub"))
     return edges.unionByName(_linked(_recentred_pairs(members, percent), sets, percent)).checkpoint()
 
@@ -263,15 +288,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = usable.groupBy(*identity).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     first = usable.join(_sized(classes.where("copies > 1").withColumnRenamed("id", "first").checkpoint()), identity, "left").where(
         "first is null or first = id")
-    members = first.select("id", F.explode("signs").alias("sign"))
+    members = first.select("id", "n", F.explode("signs").alias("sign"))
     # Nearly all lists have one member; only their two ends and length are gathered.
     lists = members.groupBy("sign").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("size")).where("a < b").checkpoint()
-    pairs = lists.where("size = 2").select("a", "b")
     longer = members.join(_sized(lists.where("size > 2").select("sign", "size")), "sign").checkpoint()
+    crowd = longer.where(F.col("size") > SHORT_LIST).groupBy("id", "n").agg(F.count("*").alias("lists")).where(
+        (F.col("lists") >= CROWDED_LISTS) | ~_firm(F.col("n"), percent)).select("id").distinct().checkpoint()
     short = longer.where(F.col("size") <= SHORT_LIST).groupBy("sign").agg(F.collect_set("id").alias("members"))
-    pairs = pairs.unionByName(_all_pairs(short)).distinct().checkpoint()
-    crowd = longer.where(F.col("size") > SHORT_LIST).select("id").distinct().withColumn("crowded", F.lit(True))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(crowd, "id", "full").checkpoint()
+    met = lists.where("size = 2").select("a", "b").unionByName(_all_pairs(short))
+    pairs = _plausible(met, first.select("id", "n"), crowd, percent).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(crowd.withColumn("crowded", F.lit(True)), "id", "full").checkpoint()
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     sets = texts.join(_sized(wanted), "id").select("id", "crowded", shingle_set(width)(F.col("text")).alias("shingles")).checkpoint()
     edges = _linked(pairs, sets, percent).checkpoint()

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from marketstar.llm.components import components
-from marketstar.llm.set_join import light_limit, signatures, similar_groups, size_classes
+from marketstar.llm.set_join import FIRM_APART, FIRM_BLOCKS, light_limit, most_apart, signatures, similar_groups, size_classes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -70,7 +70,7 @@ def test_odd_rows(spark):
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_linked_sets_share_a_signature(percent):
+def test_linked_sets_share_signatures(percent):
     rng = np.random.default_rng(3)
     bounds = size_classes(percent)
     for n in [*range(1, 60), 200, 500]:
@@ -80,7 +80,9 @@ def test_linked_sets_share_a_signature(percent):
             b = np.concatenate((a[less:], rng.integers(0, 2**63, max(0, less // 3), dtype=np.uint64)))
             a, b = np.unique(a), np.unique(b)
             if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
-                assert set(signatures(a, percent, bounds)) & set(signatures(b, percent, bounds))
+                shared = set(signatures(a, percent, bounds)) & set(signatures(b, percent, bounds))
+                firm = most_apart(max(len(a), len(b)), percent) >= FIRM_APART
+                assert len(shared) >= (FIRM_BLOCKS if firm else 1)
     assert light_limit(percent) == bounds[0]
 
 
