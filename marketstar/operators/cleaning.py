@@ -11,6 +11,7 @@ versions; the first staged version wins under quarantine.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,6 +142,13 @@ def first_staged(clean: DataFrame, key: list[str], values: list[str]) -> DataFra
     return first.select(*key, *[F.col(f"first.{c}").alias(c) for c in ["created_at", "id", *values]])
 
 
+def contradicting_rows(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """Rows whose values differ from those of the earliest staged row of their key: ``key``, ``id``, ``kept_id``."""
+    kept = rows.groupBy(*key).agg(F.min(F.struct("created_at", "id", *values)).alias("kept"))
+    differs = [~F.col(v).eqNullSafe(F.col(f"kept.{v}")) for v in values]
+    return rows.join(kept, key).where(reduce(Column.__or__, differs)).select(*key, "id", F.col("kept.id").alias("kept_id"))
+
+
 # --- news -------------------------------------------------------------------------------
 
 

@@ -26,7 +26,7 @@ def latency_stats(request_log: DataFrame) -> DataFrame:
     """Per endpoint: samples, min, max, mean, exact median, sample deviation and spread.
 
     The median is exact without gathering an endpoint's times in one task: the
-    times are range-partitioned and numbered within each endpoint, and only
+    times (equal ones by request) are range-partitioned and numbered within each endpoint, and only
     the one or two middle rows are kept.
     """
     ok = successful_requests(request_log)
@@ -37,7 +37,7 @@ def latency_stats(request_log: DataFrame) -> DataFrame:
         F.avg("elapsed_ms").alias("mean_ms"),
         F.coalesce(F.stddev_samp("elapsed_ms"), F.lit(0.0)).alias("stdev_ms"),
     )
-    ranked = numbered(ok.select("endpoint", "elapsed_ms"), ["elapsed_ms"], group=["endpoint"], name="r")
+    ranked = numbered(ok, ["elapsed_ms", "request_id"], group=["endpoint"], name="r")
     middle = ranked.join(stats.select("endpoint", "samples"), "endpoint").filter(
         (F.col("r") == F.floor((F.col("samples") + 1) / 2)) | (F.col("r") == F.floor(F.col("samples") / 2) + 1)
     )

@@ -66,21 +66,11 @@ def numbered(
     )
 
 
-#: Up to this many distinct values, numbering runs as one ordered window (a measured bound).
-SMALL_NUMBERING = 200_000
-
-
 def dense_keys(values: DataFrame, column: str, name: str, start: Column | int = 0) -> DataFrame:
     """Number the distinct values of ``column`` in binary order as ``start + 1, start + 2, ...``.
 
-    ``values`` may hold repeats; only distinct values are numbered. The distinct
-    values are counted first: a small set (new dimension members, typically) is
-    numbered by one ordered window, a large one by :func:`numbered`.
+    ``values`` may hold repeats; only distinct values are numbered.
     """
-    distinct = values.select(column).distinct().checkpoint(eager=True)
-    if distinct.count() <= SMALL_NUMBERING:
-        keyed = distinct.withColumn(name, F.row_number().over(Window.orderBy(column)))
-    else:
-        keyed = numbered(distinct, [column], name=name)
+    keyed = numbered(values.select(column).distinct(), [column], name=name)
     base = start if isinstance(start, Column) else F.lit(start)
     return keyed.withColumn(name, (F.col(name) + base).cast("int"))

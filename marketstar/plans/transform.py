@@ -6,7 +6,8 @@ Order of work:
 2. Validate staging. Under ``on_error="fail"`` any malformed row, any key of an
    unloaded fact staged with two versions, or a new series with two titles
    stops the run before anything is written. Under ``"quarantine"`` those rows
-   are appended to quarantine tables and the first staged version wins.
+   are appended to quarantine tables and the first staged version wins. A
+   conflicting row is stored once, with the id of the row that was kept.
 3. Build every delta (calendar days, securities, indicators, prices, news,
    observations) against the current tables and checkpoint it. A delta
    anti-joins its own target, so it must be materialised before the target
@@ -237,6 +238,19 @@ def run_transform(
             stored = warehouse.read_side(name, schemas.relaxed(rows.schema).add("quarantined_at", "timestamp_ntz"))
             fresh = _new_rows_by_id(rows, stored).withColumn("quarantined_at", wall_clock(run_ts))
             warehouse.append_side(name, fresh)
+        conflicts = []
+        if prices_on:
+            rows = cleaning.contradicting_rows(clean_p, ["symbol", "trade_date"], cleaning.VERSION_COLUMNS)
+            conflicts.append(("fact_prices", _not_loaded(rows, cur["fact_prices"], "symbol", "trade_date")))
+        if econ_on:
+            rows = cleaning.contradicting_rows(clean_o, ["series_id", "series_date"], ["value"])
+            conflicts.append(("fact_economics", _not_loaded(rows, cur["fact_economics"], "series_id", "series_date")))
+            rows = cleaning.contradicting_rows(raw_econ, ["series_id"], ["series_name"])
+            conflicts.append(("dim_economic_indicator", rows.join(cur["dim_economic_indicator"], "series_id", "left_anti")))
+        stored = warehouse.read_side("conflicts", schemas.CONFLICTS).select("table_name", "id")
+        for table, rows in conflicts:
+            fresh = rows.select(F.lit(table).alias("table_name"), "id", "kept_id", wall_clock(run_ts).alias("quarantined_at"))
+            warehouse.append_side("conflicts", fresh.join(stored, ["table_name", "id"], "left_anti"))
 
     # 5. dimensions before facts
     appended: dict[str, int] = {}

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketstar import tables
+from marketstar import schemas, tables
 from marketstar.functions.parsing import wall_clock
 from marketstar.operators import checks, cleaning, dimensions, facts, latency, market, panels
 from marketstar.plans import replay, snapshot
@@ -512,6 +512,14 @@ def assign_keys_incremental(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows that contradict the version kept by the first of two loads that saw their key."""
+    wh, second = _two_runs(spark, folder, "conflicts", feeds=("prices", "economics"))
+    run2 = F.col("quarantined_at") == wall_clock(second.run_ts)
+    return wh.read_side("conflicts", schemas.CONFLICTS).select(
+        "table_name", "id", "kept_id", F.when(run2, 2).otherwise(1).alias("run"))
+
+
 def _appended_by(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return df.filter(F.col("created_at") == wall_clock(run_ts))
 

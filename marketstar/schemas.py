@@ -152,6 +152,14 @@ FACT_ECONOMICS = _schema(
     ("month_key", IntegerType(), True),
 )
 
+#: Staged rows that contradict the version a load kept, beside the warehouse.
+CONFLICTS = _schema(
+    ("table_name", StringType(), True),
+    ("id", LongType(), True),
+    ("kept_id", LongType(), True),
+    ("quarantined_at", TimestampNTZType(), True),
+)
+
 #: Warehouse tables in write order: dimensions before facts.
 WAREHOUSE = {
     "dim_date": DIM_DATE,

@@ -24,9 +24,10 @@ _VERSION = "version="
 
 
 def _clustered(rows: DataFrame, part: str) -> DataFrame:
-    """Range-partition by (partition, day) so tasks are balanced even when one month is
+    """Range-partition by (partition, day, row id) so tasks are balanced even when one day is
     huge, each month lands in few files, and files are sorted by day for min/max skipping."""
-    return rows.repartitionByRange(part, "date_key").sortWithinPartitions(part, "date_key")
+    row_id = "id" if "id" in rows.columns else "article_id"
+    return rows.repartitionByRange(part, "date_key", row_id).sortWithinPartitions(part, "date_key")
 
 
 class Files:

@@ -84,11 +84,6 @@ def test_top_two_per_symbol_plans_a_group_limit(spark):
     assert last_two(df).first().b2.full_date == dt.date(2024, 1, 18)
 
 
-def test_dense_keys_large_path_matches_small_path(spark, monkeypatch):
-    from marketstar.operators import ranking
-
+def test_dense_keys_number_repeated_values_in_order(spark):
     df = spark.createDataFrame([(f"s{i % 97:03d}",) for i in range(500)], "s string")
-    small = {r.s: r.k for r in dense_keys(df, "s", "k", start=3).collect()}
-    monkeypatch.setattr(ranking, "SMALL_NUMBERING", 0)
-    large = {r.s: r.k for r in dense_keys(df, "s", "k", start=3).collect()}
-    assert small == large and sorted(small.values()) == list(range(4, 101))
+    assert {r.s: r.k for r in dense_keys(df, "s", "k", start=3).collect()} == {f"s{i:03d}": i + 4 for i in range(97)}

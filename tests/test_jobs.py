@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketstar import tables
+from marketstar import schemas, tables
 from marketstar.functions.parsing import wall_clock
 from marketstar.operators import cleaning, dimensions, facts
 from marketstar.plans import replay
@@ -196,6 +196,25 @@ def test_rows_committed_late_load_in_the_next_run(spark, scratch):
     assert {r.series_id for r in wh.read("fact_economics").collect()} == {"GDP", "LATE"}
 
 
+def test_conflicting_rows_are_stored_once_with_the_kept_row(spark, scratch):
+    from tests.test_golden import prices
+
+    # Invented staging: row 2 revises the close of row 1, row 3 repeats it, row 5 retitles the series of row 4.
+    at = dt.datetime(2024, 1, 3)
+    bars = prices(spark, [(i, "AAPL", "2024-01-02", close, "1") for i, close in [(1, "5.00"), (2, "5.01"), (3, "5.0000")]])
+    econ = spark.createDataFrame(
+        [(4, "GDP", "2024-01-01", "1.5", "Output", at), (5, "GDP", "2024-01-01", "1.7", None, at)],
+        "id long, series_id string, series_date string, series_value string, series_name string, created_at timestamp_ntz")
+    staging = {"raw_stock_prices": bars.withColumn("created_at", wall_clock(at)), "raw_econ_data": econ,
+               "raw_news_articles": None}
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    for _ in range(2):
+        run_transform(spark, staging, wh, on_error="quarantine", feeds=("prices", "economics"))
+        stored = wh.read_side("conflicts", schemas.CONFLICTS).select("table_name", "id", "kept_id")
+        assert sorted(map(tuple, stored.collect())) == [
+            ("dim_economic_indicator", 5, 4), ("fact_economics", 5, 4), ("fact_prices", 2, 1)]
+
+
 def test_fail_mode_writes_nothing_when_a_change_is_too_large(spark, scratch):
     t = dt.datetime(2024, 1, 1)
     given = {k: v.limit(0) for k, v in tables.staging(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001").items()}
