@@ -1,13 +1,17 @@
 """Boilerplate lines by their frequency within one site.
 
 A line that a large share of a site's pages contain is furniture of the site,
-however rare it is elsewhere. For each site, the number of pages that contain a
-line is divided by the site's number of pages, and lines over a ratio are
-dropped from all of the site's pages.
+however rare it is elsewhere. For each site, the number of different pages that
+contain a line is divided by the site's number of different pages, and lines
+over a ratio are dropped from all of the site's pages.
 
-No text is shuffled. Lines travel as digests that are counted before the
-shuffle, and what is dropped comes back as one short list for each site: over a
-ratio r there are at most (lines of a mean page) / r such lines.
+Copies say nothing about a site's furniture: a document that stands there a
+hundred times would turn its own text into boilerplate. Exact and near copies of
+one document therefore count as one page. Only pages with a line frequent enough
+to be dropped are compared with each other.
+
+Lines travel as digests that are counted before the shuffle, and what is dropped
+comes back as one short list for each site.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.llm.set_join import similar_groups
 from marketstar.session import shared_dir
 
 #: Share of a site's pages above which a line counts as boilerplate.
@@ -31,19 +36,34 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _digests(text: Column) -> Column:
+    """The different lines of a text that are not blank."""
+    return F.array_distinct(F.transform(F.filter(_lines(text), lambda x: F.trim(x) != ""), _digest))
+
+
 def site_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                      max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per site with boilerplate: ``site`` and ``lines``, the digests of its boilerplate lines.
 
-    Lines are compared without leading and trailing blanks; blank lines never count.
+    Lines are compared without leading and trailing blanks; blank lines never
+    count. Pages that ``similar_groups`` puts in one group count once.
     """
     shared_dir(docs.sparkSession)
-    pages = docs.where(docs[site_col].isNotNull())
-    totals = pages.groupBy(pages[site_col].alias("site")).agg(F.count("*").alias("pages")).checkpoint()
-    lines = F.filter(_lines(pages[text_col]), lambda x: F.trim(x) != "")
-    counted = (pages.select(pages[site_col].alias("site"), F.explode(F.array_distinct(F.transform(lines, _digest))).alias("line"))
-               .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
-    return (counted.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages"))
+    pages = docs.where(docs[site_col].isNotNull()).select(
+        docs[site_col].alias("site"), docs[text_col].alias("text"), F.xxhash64(docs[site_col], docs[text_col]).alias("page"))
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages")).checkpoint()
+    often = (pages.select("site", F.explode(_digests(F.col("text"))).alias("line"))
+             .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
+    # Copies only add to a count, so every boilerplate line is among these.
+    frequent = (often.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages"))
+                .groupBy("site").agg(F.collect_list("line").alias("lines")).checkpoint())
+    holders = pages.join(frequent, "site").withColumn("held", F.array_intersect(_digests(F.col("text")), "lines")).where(F.size("held") > 0)
+    groups = similar_groups(holders, "page", "text").select(F.col("doc_id").alias("page"), F.col("component_id").alias("document")).distinct()
+    held = holders.select("site", "page", F.explode("held").alias("line")).distinct().join(groups, "page").checkpoint()
+    copies = held.groupBy("site").agg((F.count_distinct("page") - F.count_distinct("document")).alias("copies"))
+    counted = held.select("site", "line", "document").distinct().groupBy("site", "line").agg(F.count("*").alias("n"))
+    different = totals.join(copies, "site").select("site", (F.col("pages") - F.col("copies")).alias("pages"))
+    return (counted.where(F.col("n") >= min_pages).join(different, "site").where(F.col("n") > max_ratio * F.col("pages"))
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
@@ -54,8 +74,8 @@ def drop_boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col:
     Returns ``row``, a struct of the unchanged columns, ``text``, the text that
     is left, and ``n_dropped``, the number of lines cut. No row is ever removed:
     a page of nothing but boilerplate keeps an empty text. Rows without a site
-    stay as they are, a null text stays null, and repeated rows count as pages
-    of their own.
+    stay as they are, a null text stays null, and copies of a document count as
+    one page.
     """
     # Checkpointed, so that its measured size decides whether it is sent to all tasks or joined by site.
     found = site_boilerplate(docs, site_col, text_col, max_ratio, min_pages).checkpoint()

@@ -69,6 +69,14 @@ def test_boilerplate_is_relative_to_its_site(spark):
     assert line_dedup.drop_boilerplate_lines(documents(spark, ODD)).count() == len(ODD)
 
 
+def test_copies_of_a_document_are_not_boilerplate(spark):
+    story = "\n".join(sentence(i) for i in range(8))
+    rows = [(i, f"menu of a\n{story}", "a") for i in range(12)] + [(20 + i, f"menu of a\n{story}\nseen {i} times", "a") for i in range(12)]
+    rows += [(100 + i, f"menu of a\n{sentence(100 + i)}", "a") for i in range(40)]
+    got = {r.row.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_boilerplate_lines(documents(spark, rows)).collect()}
+    assert got[3] == (story, 1) and got[25] == (f"{story}\nseen 5 times", 1) and got[107] == (sentence(107), 1)
+
+
 def test_mixture_reaches_its_weights_and_repeats_itself(spark):
     rows = [(i, "x" * 100, "big" if i % 10 else "small") for i in range(6000)] + [(None, None, None)]
     mixed = mixing.mix_sources(documents(spark, rows), weights={"big": 1.0, "small": 3.0}, seed=5)
