@@ -2,9 +2,11 @@
 
 Text nodes of a page that share a tag path (``html/body/article/p``) tend to
 have the same role. For each path, the text length and the punctuation per
-node are taken, less what lies in links, and fused into one ratio. Ratios are
-smoothed over neighbouring nodes in page order, so that a heading profits from
-the text it heads, and nodes over a share of the page's best ratio are content.
+node are taken, less what lies in links, and fused into one ratio. Ratios tell
+where the content is: in the element that a page marks as its main part, unless
+the rest of the page holds far more. There, ratios are smoothed over neighbouring nodes in page order, so that a
+heading profits from the text it heads, and nodes over a share of the page's best
+ratio are content.
 """
 
 from __future__ import annotations
@@ -21,43 +23,69 @@ from pyspark.sql import functions as F
 
 #: Share of the page's best ratio that a node needs.
 THRESHOLD = 0.1
-#: Weight of text outside the element that a page marks as its main part, where it has one.
-OUTSIDE_MAIN = 0.003
+#: How many times more the text outside must weigh than the element that a page marks as its main part, to be taken instead.
+MAIN_WEIGHT = 9
+#: Least share of a page's text outside parts with names of furniture. With less, those names do not count.
+LEAST_UNNAMED = 0.04
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[/a-zA-Z][^<>]*\Z""",
     re.S)
 #: Elements whose text never belongs to the main text.
-_NEVER = frozenset("head nav header footer aside form button select noscript template svg iframe object audio video menu dialog".split())
+_NEVER = frozenset("head nav footer aside form button select noscript template svg iframe object audio video menu dialog".split())
 #: Elements whose content is not markup.
 _RAW = frozenset("script style textarea title xmp".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others start a new block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
-#: Words in class, id or role that mark furniture of a page.
+#: Values of class, id and role, and the names in them that mark furniture of a page.
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _FURNITURE = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|side-bar|footer|"""
-    r"""masthead|breadcrumbs?|comments?|disqus|respond|cookies?|consent|notice|notification|alert|popup|modal|share|sharing|social|related|"""
-    r"""recommended|subscribe|newsletter|signup|login|search|widget|toolbar|pagination|pager|complementary|contentinfo|navigation)(?![a-z])""", re.I)
+    r"""ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|side-bar|footer|masthead|breadcrumbs?|comments?|disqus|respond|"""
+    r"""cookies?|consent|notice|notification|alert|popup|modal|share|sharing|social|related|recommended|subscribe|newsletter|signup|"""
+    r"""login|search|widget|toolbar|pagination|pager|complementary|contentinfo|navigation""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 _SPACE = re.compile(r"\s+")
 
 
 @dataclass
 class Block:
-    """A run of text between block tags: its tag path, whether it lies in the page's main element, and its link text."""
+    """A run of text between block tags.
+
+    It has its tag path, the numbers of the elements around it, the number of
+    the outermost main element among them (0 if none), whether one of them has
+    a name of furniture, its text, and how much of that is linked.
+    """
 
     path: str
-    main: bool
+    within: tuple[int, ...]
+    main: int
+    named: bool
     text: str
     linked: int
 
 
+@dataclass
+class _Open:
+    """An open element: its tag and number, and what holds for all that is in it."""
+
+    tag: str
+    number: int = 0
+    hidden: bool = False
+    named: bool = False
+    main: int = 0
+
+
+def _is_furniture(attributes: str) -> bool:
+    """Whether a whole name in class, id or role marks furniture; parts of a longer name say nothing."""
+    return any(_FURNITURE.fullmatch(name) for value in _NAMES.findall(attributes) for name in "".join(value).split())
+
+
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, without scripts, hidden parts and page furniture."""
+    """The blocks of a page in order, without scripts and other parts that are never main text."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, furniture, main
+    stack: list[_Open] = []
     parts: list[str] = []
     linked = 0
 
@@ -65,18 +93,19 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip() if parts else ""
         if text:
-            path = "/".join(t for t, _, _ in stack if t not in _INLINE)
-            found.append(Block(path, bool(stack) and stack[-1][2], text, linked))
+            around = [e for e in stack if e.tag not in _INLINE]
+            last = stack[-1] if stack else _Open("")
+            found.append(Block("/".join(e.tag for e in around), tuple(e.number for e in around), last.main, last.named, text, linked))
         parts.clear()
         linked = 0
 
-    at = 0
+    at = number = 0
     while True:
         tag = _TAG.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
-        if text and not (stack and stack[-1][1]):
+        if text and not (stack and stack[-1].hidden):
             parts.append(text)
-            linked += len(text) if any(t == "a" for t, _, _ in stack) else 0
+            linked += len(text) if any(e.tag == "a" for e in stack) else 0
         if not tag:
             break
         at = tag.end()
@@ -93,44 +122,57 @@ def blocks(page: str) -> list[Block]:
         if name not in _INLINE:
             close()
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == name), None)
             if depth is not None:
                 del stack[depth:]
             continue
         if name not in _INLINE:  # a block ends an open paragraph, and an item the item before it
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == "p" or stack[i][0] == name in ("li", "dt", "dd", "tr", "td", "th", "option"):
+                if stack[i].tag == "p" or stack[i].tag == name in ("li", "dt", "dd", "tr", "td", "th", "option"):
                     del stack[i:]
                     break
-                if stack[i][0] not in _INLINE:
+                if stack[i].tag not in _INLINE:
                     break
-        _, hidden, main = stack[-1] if stack else ("", False, False)
-        # The page as a whole may carry any class; what is inside is judged by its own.
-        odd = name in _NEVER or name not in ("html", "body") and bool(tag[3]) and bool(_FURNITURE.search(tag[3]))
-        stack.append((name, hidden or odd, main or name in ("article", "main") or 'role="main"' in tag[3]))
+        number += 1
+        outer = stack[-1] if stack else _Open("")
+        main = name in ("article", "main") or 'role="main"' in tag[3]
+        # An article's own header holds its title. The page as a whole and its main part may carry any class.
+        hidden = name in _NEVER or name == "header" and not outer.main
+        named = not main and name not in ("html", "body") and bool(tag[3]) and _is_furniture(tag[3])
+        stack.append(_Open(name, number, outer.hidden or hidden, outer.named or named, outer.main or number * main))
     close()
     return found
 
 
+def _fused(length: float, marks: float) -> float:
+    return log1p(length) * (1 + log1p(marks))
+
+
+def _weight(found: list[Block]) -> float:
+    return sum(_fused(max(0, len(b.text) - b.linked), len(_PUNCTUATION.findall(b.text))) for b in found)
+
+
 def content(found: list[Block], threshold: float = THRESHOLD) -> list[Block]:
-    """The blocks whose smoothed tag-path ratio is high enough."""
+    """The blocks whose smoothed tag-path ratio is high enough, in the part of the page that holds the content."""
+    unnamed = [b for b in found if not b.named]
+    if sum(len(b.text) for b in unnamed) >= LEAST_UNNAMED * sum(len(b.text) for b in found):
+        found = unnamed
+    mains: dict[int, list[Block]] = {}
+    for b in found:
+        mains.setdefault(b.main, []).append(b)
+    rest = mains.pop(0, [])
+    if mains and MAIN_WEIGHT * max(map(_weight, mains.values())) >= _weight(rest):
+        found = [b for b in found if b.main]
+
     totals: dict[str, list[float]] = {}
     for b in found:
         t = totals.setdefault(b.path, [0, 0, 0, 0])
         for k, value in enumerate((1, len(b.text), len(_PUNCTUATION.findall(b.text)), min(b.linked, len(b.text)))):
             t[k] += value
-    has_main = any(b.main for b in found)
-
-    def ratio(b: Block) -> float:
-        n, length, marks, linked = totals[b.path]
-        fused = log1p((length - linked) / n) * (1 + log1p(marks / n))
-        return fused * (OUTSIDE_MAIN if has_main and not b.main else 1)
-
-    ratios = [ratio(b) for b in found]
+    ratios = [_fused((length - linked) / n, marks / n) for n, length, marks, linked in (totals[b.path] for b in found)]
     padded = [ratios[0], *ratios, ratios[-1]] if ratios else []
-    smooth = [(padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4 for i in range(len(ratios))]
-    # Smoothing only lifts: a block next to furniture is no worse for it. Nor does it lift pure link text, or text outside the main element.
-    final = [max(r, s) if r and (b.main or not has_main) else r for r, s, b in zip(ratios, smooth, found)]
+    # Smoothing only lifts: a block next to furniture is no worse for it. Nor does it lift pure link text.
+    final = [max(r, (padded[i] + 2 * r + padded[i + 2]) / 4) if r else r for i, r in enumerate(ratios)]
     best = max(final, default=0)
     return [b for b, f in zip(found, final) if f > 0 and f >= threshold * best]
 

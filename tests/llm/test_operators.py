@@ -122,6 +122,26 @@ def test_main_text_of_pages_with_furniture(spark):
     assert (got[2], got[3], got[4]) == ("", "", "Ti.")
 
 
+STORY = [f"Paragraph {i} of the story, which is long enough; it has commas, and it ends here." * 6 for i in range(5)]
+
+
+def extracted(page):
+    return [b.text for b in main_text.content(main_text.blocks(page))]
+
+
+@pytest.mark.parametrize("open_, close", [
+    ('<main class="content no-sidebar">', "</main>"), ('<article class="post has-comments">', "</article>"),
+    ('<div class="elementor-widget">', "</div>"), ('<div class="widget">', "</div>")])
+def test_class_names_do_not_hide_the_story(open_, close):
+    story = "".join(f"<p>{p}</p>" for p in STORY)
+    assert extracted(f'<body><nav>Home</nav>{open_}{story}{close}<div class="ad">Buy it now, please.</div></body>')[:5] == STORY
+
+
+def test_a_teaser_does_not_replace_the_story():
+    page = "<body><div>" + "".join(f"<p>{p}</p>" for p in STORY) + "</div><article><p>Read our next story, too.</p></article></body>"
+    assert extracted(page)[:5] == STORY
+
+
 def test_contexts_reveal_numbers_that_no_pattern_knows(spark):
     # Numbers and addresses made up for the test.
     rows = [(1000 + i, f"please call me at +49 30 1234{i:03d} today", "a") for i in range(30)] + [(50, "é call me at 030 7654321 now", "a"), (51, "part 030 7654399 fits", "a"), *ODD]
