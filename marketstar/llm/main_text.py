@@ -4,9 +4,13 @@ Text nodes of a page that share a tag path (``html/body/article/p``) tend to
 have the same role. For each path, the text length and the punctuation per
 node are taken, less what lies in links, and fused into one ratio. Ratios tell
 where the content is: in the element that a page marks as its main part, unless
-the rest of the page holds far more. There, ratios are smoothed over neighbouring nodes in page order, so that a
+the rest of the page holds far more, and otherwise in the smallest element
+around the nodes with the best ratios. All text of that element is kept, however
+short or linked, as table cells and reference lists are part of an article.
+
+Outside it, ratios are smoothed over neighbouring nodes in page order, so that a
 heading profits from the text it heads, and nodes over a share of the page's best
-ratio are content.
+ratio are content too.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import log1p
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,6 +28,8 @@ from pyspark.sql import functions as F
 
 #: Share of the page's best ratio that a node needs.
 THRESHOLD = 0.1
+#: Share of the best ratio from which a node tells where the content is.
+CENTRAL = 0.5
 #: How many times more the text outside must weigh than the element that a page marks as its main part, to be taken instead.
 MAIN_WEIGHT = 9
 #: Least share of a page's text outside parts with names of furniture. With less, those names do not count.
@@ -153,7 +160,7 @@ def _weight(found: list[Block]) -> float:
 
 
 def content(found: list[Block], threshold: float = THRESHOLD) -> list[Block]:
-    """The blocks whose smoothed tag-path ratio is high enough, in the part of the page that holds the content."""
+    """The blocks of the element that holds the content, and others whose smoothed tag-path ratio is high enough."""
     unnamed = [b for b in found if not b.named]
     if sum(len(b.text) for b in unnamed) >= LEAST_UNNAMED * sum(len(b.text) for b in found):
         found = unnamed
@@ -162,7 +169,7 @@ def content(found: list[Block], threshold: float = THRESHOLD) -> list[Block]:
         mains.setdefault(b.main, []).append(b)
     rest = mains.pop(0, [])
     if mains and MAIN_WEIGHT * max(map(_weight, mains.values())) >= _weight(rest):
-        found = [b for b in found if b.main]
+        return [b for b in found if b.main]
 
     totals: dict[str, list[float]] = {}
     for b in found:
@@ -174,7 +181,13 @@ def content(found: list[Block], threshold: float = THRESHOLD) -> list[Block]:
     # Smoothing only lifts: a block next to furniture is no worse for it. Nor does it lift pure link text.
     final = [max(r, (padded[i] + 2 * r + padded[i + 2]) / 4) if r else r for i, r in enumerate(ratios)]
     best = max(final, default=0)
-    return [b for b, f in zip(found, final) if f > 0 and f >= threshold * best]
+    if not best:
+        return []
+    central = [b.within for b, r in zip(found, ratios) if r >= CENTRAL * max(ratios)]
+    around = commonprefix(central)
+    if len(central) == 1 and len(around) > 1:  # a single paragraph is not all of its article
+        around = around[:-1]
+    return [b for b, f in zip(found, final) if f >= threshold * best or around and b.within[: len(around)] == around]
 
 
 def main_text(threshold: float = THRESHOLD) -> Callable[[Column | str], Column]:

@@ -142,6 +142,15 @@ def test_a_teaser_does_not_replace_the_story():
     assert extracted(page)[:5] == STORY
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_short_and_linked_parts_of_an_article_stay(tag):
+    cells = [str(i) for i in range(12)]
+    table = "<table>" + "".join(f"<tr><td>{a}<td>{b}<td>{c}" for a, b, c in zip(cells[::3], cells[1::3], cells[2::3])) + "</table>"
+    links = "<ol><li><a href=1>First source</a><li><a href=2>Second source</a></ol>"
+    page = f"<body><ul><li><a href=3>Home</a></ul><{tag}>" + "".join(f"<p>{p}</p>" for p in STORY) + f"{table}{links}</{tag}></body>"
+    assert extracted(page) == [*STORY, *cells, "First source", "Second source"]
+
+
 def test_contexts_reveal_numbers_that_no_pattern_knows(spark):
     # Numbers and addresses made up for the test.
     rows = [(1000 + i, f"please call me at +49 30 1234{i:03d} today", "a") for i in range(30)] + [(50, "é call me at 030 7654321 now", "a"), (51, "part 030 7654399 fits", "a"), *ODD]
