@@ -4,7 +4,9 @@ E-mail addresses, IP addresses, card numbers and phone numbers in their usual
 forms are found by pattern. They are also the seeds of a bootstrap: the words
 before them are lexical patterns, and pattern and instance score each other over
 the whole corpus. Patterns that introduce many different known entities, and
-little else, are trusted, and then mark identifiers in forms that no pattern knows.
+little else, are trusted, and then reveal identifiers in forms that no pattern
+knows. Those count as known from then on: they make further contexts trusted, and
+are marked wherever they stand.
 
 Texts are read once. The search keeps only spans and contexts, which is all
 that the rounds of scoring join and group.
@@ -126,21 +128,23 @@ def score_instances(seen: DataFrame, rules: Bootstrap = Bootstrap()) -> DataFram
     ``seen`` has ``kind`` (null if unknown), ``pattern`` and ``instance``. A
     pattern's score for a kind is the mean score of the different instances it
     introduces, and an unknown instance's score is that of its best pattern.
+    Instances with enough score are seeds of further patterns in the next round.
     """
     graph = seen.where("pattern is not null").groupBy("pattern", "instance").agg(F.max("kind").alias("kind")).checkpoint()
-    size = graph.groupBy("pattern").agg(F.count("*").alias("n"))
-    seeds = graph.where("kind is not null").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
-    # Only patterns with enough seeds can ever be trusted, so the rounds run on those alone.
-    usable = seeds.where(F.col("seeds") >= rules.min_seeds).join(size, "pattern").checkpoint()
-    unknown = (graph.where("kind is null").select("pattern", "instance")
-               .join(usable.select("pattern", F.col("kind").alias("of")), "pattern").checkpoint())
-    scores = unknown.select("instance", "of").distinct().withColumn("score", F.lit(0.0))
-    for _ in range(rules.rounds):
-        found = unknown.join(scores, ["instance", "of"]).groupBy("pattern", F.col("of").alias("kind")).agg(F.sum("score").alias("more"))
-        trust = usable.join(found, ["pattern", "kind"], "left").select(
-            "pattern", F.col("kind").alias("of"),
-            ((F.col("seeds") + F.coalesce("more", F.lit(0.0))) / (F.col("n") + rules.prior)).alias("score"))
-        scores = unknown.join(trust, ["pattern", "of"]).groupBy("instance", "of").agg(F.max("score").alias("score")).checkpoint()
+    # Only patterns with enough instances can ever be trusted, so the rounds run on those alone.
+    size = graph.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= rules.min_seeds).checkpoint()
+    seeds = (graph.where("kind is not null").groupBy("pattern", F.col("kind").alias("of"))
+             .agg(F.count("*").alias("seeds"), F.count("*").cast("double").alias("total")).checkpoint())
+    unknown = graph.where("kind is null").select("pattern", "instance").join(size.select("pattern"), "pattern").checkpoint()
+    evidence = seeds
+    for k in range(rules.rounds):
+        if k:
+            accepted = F.count_if(F.col("score") >= rules.min_score)
+            found = unknown.join(scores, "instance").groupBy("pattern", "of").agg(accepted.alias("seeds"), F.sum("score").alias("total"))
+            evidence = seeds.unionByName(found).groupBy("pattern", "of").agg(F.sum("seeds").alias("seeds"), F.sum("total").alias("total"))
+        trust = evidence.where(F.col("seeds") >= rules.min_seeds).join(size, "pattern").select(
+            "pattern", "of", (F.col("total") / (F.col("n") + rules.prior)).alias("score"))
+        scores = unknown.join(trust, "pattern").groupBy("instance", "of").agg(F.max("score").alias("score")).checkpoint()
     best = scores.groupBy("instance").agg(F.max(F.struct("score", "of")).alias("best"))
     return best.where(F.col("best.score") >= rules.min_score).select("instance", F.col("best.of").alias("kind"), F.col("best.score").alias("score"))
 
@@ -159,7 +163,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     each = found.select("doc", F.explode("seen").alias("s")).select("doc", "s.*")
     known = score_instances(each, rules).withColumnRenamed("kind", "of")
     order = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind)
-    more = (each.where("kind is null and pattern is not null").join(known, "instance")
+    more = (each.where("kind is null").join(known, "instance")
             .groupBy("doc").agg(F.collect_set(F.struct(order(F.col("of")).alias("rank"), "start", "end", F.col("of").alias("kind"))).alias("more"))
             .checkpoint())
     ranked = lambda spans: F.transform(F.array_sort(spans), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

@@ -159,6 +159,16 @@ def test_contexts_reveal_numbers_that_no_pattern_knows(spark):
     assert [tuple(s) for s in got[50].spans] == [("phone", 13, 24)] and not got[50].base and not got[51].spans and not got[1].spans
 
 
+def test_revealed_numbers_are_marked_everywhere_and_reveal_others(spark):
+    # Numbers made up for the test.
+    rows = [(1000 + i, f"please call me at +49 30 1234{i:03d} today", "a") for i in range(60)]
+    rows += [(i, f"please call me at 030 7654{i:03d} today", "a") for i in range(100, 112)]
+    rows += [(100 + i, f"or ring us on 030 7654{i:03d} today", "a") for i in range(100, 112)]
+    rows += [(50, "030 7654105\n030 9999999", "a"), (51, "or ring us on 030 5555555", "a")]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
+    assert got[50] == [("phone", 0, 11)] and got[51] == [("phone", 14, 25)]
+
+
 def test_known_entities_equal_the_plain_patterns():
     email, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
     rng = random.Random(2)
