@@ -95,6 +95,15 @@ def test_repeated_passages_stay_where_they_stand_first(spark):
     assert [tuple(s) for s in got[2].removed] == [(0, len(passage), 1, 10)] and not got[3].removed
 
 
+def test_repeated_sentences_and_short_lines_are_found(spark):
+    verse = "\n".join(f"verse {i} has only six words" for i in range(8))
+    long = " ".join(f"word{i}" for i in range(30)) + "."
+    rows = [(1, f"{verse}\nfirst end", "a"), (2, f"other start\n{verse}\nother end", "a"), (3, f"One way. {long} To end.", "a"), (4, f"Another way. {long} It goes on.", "a")]
+    got = {r.row.doc_id: r for r in substring_dedup.drop_repeated_passages(documents(spark, rows)).collect()}
+    assert got[2].text == "other start\nother end" and got[4].text == "Another way.  It goes on."
+    assert got[1].text == rows[0][1] and got[3].text == rows[2][1] and [tuple(s) for s in got[4].removed] == [(13, 13 + len(long), 3, 9)]
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randrange(3, 9))) for _ in range(400)]
