@@ -17,10 +17,12 @@ from marketstar.llm import (
     exact_dedup,
     line_dedup,
     main_text,
+    manifest,
     mixing,
     personal_data,
     quality,
     set_join,
+    source_audit,
     substring_dedup,
     subwords,
     toxicity,
@@ -111,3 +113,24 @@ def subword_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
     return ids.withColumn("decoded", subwords.decode_ids(model)("ids")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _joined_digest(F.col("ids").cast("array<string>")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tamper_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, grouped by language, and whether each row still matches it.
+
+    To show that changes are noticed, the text of every third document (by a
+    checksum of its id) is put into lower case before its row is checked.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    digest = lambda text: manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("id"), digest(F.col("text")).alias("digest"),
+                         F.when(changed, digest(F.translate("text", upper, lower))).alias("altered"))
+    proofs = manifest.prove_rows(leaves.withColumn("claimed", F.coalesce("altered", "digest")))
+    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each of them."""
+    return source_audit.source_divergence(read(spark, folder, "documents"))
