@@ -19,6 +19,7 @@ from marketstar.llm import (
     main_text,
     manifest,
     mixing,
+    nearest,
     personal_data,
     quality,
     set_join,
@@ -134,3 +135,9 @@ def tamper_proofs(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms that mark each of them."""
     return source_audit.source_divergence(read(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    found = nearest.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
