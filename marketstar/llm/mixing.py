@@ -10,9 +10,14 @@ whole result. The same rows, weights and seed always give the same mixture.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.llm.set_join import sized
 from marketstar.session import shared_dir
 
 
@@ -22,17 +27,26 @@ def uniform(*key: Column | str, seed: int) -> Column:
     return (bits + 0.5) / F.lit(float(2**53))
 
 
-def poisson_steps(rate: Column) -> Column:
-    """P(X <= k) for k = 0, 1, ... of a Poisson variable, up to where the rest is below double precision."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log"), F.array(F.exp(-rate)).alias("upto"))
+def poisson_table(rate: float) -> tuple[int, np.ndarray]:
+    """The distribution function of a Poisson variable where it is neither 0 nor 1 in double precision.
+
+    Returns the first such count k and P(X <= k), P(X <= k + 1), ...
+    """
+    if rate <= 0:
+        return 0, np.ones(1)
+    reach = 12 * math.sqrt(rate) + 20
+    first = max(0, math.floor(rate - reach))
+    steps = math.log(rate) - np.log(np.arange(first + 1, math.ceil(rate + reach) + 1))
+    start = first * math.log(rate) - rate - math.lgamma(first + 1)
+    return first, np.cumsum(np.exp(start + np.concatenate(([0.0], np.cumsum(steps)))))
+
 
-    def step(acc: Column, k: Column) -> Column:
-        log = acc["log"] + F.log(rate) - F.log(k.cast("double"))
-        return F.struct(log.alias("log"), F.concat(acc["upto"], F.array(F.element_at(acc["upto"], -1) + F.exp(log))).alias("upto"))
+def _poisson_tables():
+    @F.pandas_udf("first long, upto array<double>")
+    def tables(rates: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([poisson_table(rate) for rate in rates], columns=["first", "upto"])
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step, lambda acc: acc["upto"])).otherwise(
-        F.array(F.lit(1.0)))
+    return tables
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, source_col: str = "source",
@@ -68,14 +82,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     weigh nothing but are drawn like others of their source.
     """
     shared_dir(docs.sparkSession)
-    # One row per source, checkpointed so that its measured size decides how it is joined.
     rates = source_rates(docs, weights, source_col, text_col, epochs).select(
-        F.col("source").alias("of"), poisson_steps(F.col("rate")).alias("steps")).checkpoint()
+        F.col("source").alias("of"), _poisson_tables()("rate").alias("steps")).checkpoint()
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[source_col].alias("source"),
                        docs[id_col].alias("id"))
-    drawn = rows.join(rates, F.col("source").eqNullSafe(F.col("of"))).withColumn("u", uniform("id", seed=seed))
-    count = F.size(F.filter("steps", lambda upto: upto < F.col("u")))
+    drawn = rows.join(sized(rates, F.size("steps.upto")), F.col("source").eqNullSafe(F.col("of"))).withColumn("u", uniform("id", seed=seed))
+    count = F.col("steps.first") + F.size(F.filter("steps.upto", lambda upto: upto < F.col("u")))
     copies = drawn.withColumn("count", count).where("count > 0").select(
-        "row", "id", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy"))
+        "row", "id", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy"))
     order = F.xxhash64(F.lit(seed + 1), "id", "copy", "row")
     return copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row", "copy")

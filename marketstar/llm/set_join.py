@@ -161,9 +161,13 @@ def _signed(width: int, percent: int) -> Callable[[Column | str], Column]:
     return signed
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """Send a checkpointed table to all tasks if it is small enough; otherwise the join deals out both sides."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def sized(table: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Send a checkpointed table to all tasks if it is small enough; otherwise the join deals out both sides.
+
+    ``weight`` says how many numbers or digests a row holds, if it is more than a few.
+    """
+    rows = table.count() if weight is None else table.agg(F.coalesce(F.sum(weight + 1), F.lit(0))).first()[0]
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
 def _firm(n: Column, percent: int) -> Column:
@@ -286,12 +290,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     identity = ["n", "x", "y"]
     usable = signed.where("id is not null and n > 0")
     classes = usable.groupBy(*identity).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    first = usable.join(_sized(classes.where("copies > 1").withColumnRenamed("id", "first").checkpoint()), identity, "left").where(
+    first = usable.join(sized(classes.where("copies > 1").withColumnRenamed("id", "first").checkpoint()), identity, "left").where(
         "first is null or first = id")
     members = first.select("id", "n", F.explode("signs").alias("sign"))
     # Nearly all lists have one member; only their two ends and length are gathered.
     lists = members.groupBy("sign").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("size")).where("a < b").checkpoint()
-    longer = members.join(_sized(lists.where("size > 2").select("sign", "size")), "sign").checkpoint()
+    longer = members.join(sized(lists.where("size > 2").select("sign", "size")), "sign").checkpoint()
     crowd = longer.where(F.col("size") > SHORT_LIST).groupBy("id", "n").agg(F.count("*").alias("lists")).where(
         (F.col("lists") >= CROWDED_LISTS) | ~_firm(F.col("n"), percent)).select("id").distinct().checkpoint()
     short = longer.where(F.col("size") <= SHORT_LIST).groupBy("sign").agg(F.collect_set("id").alias("members"))
@@ -299,7 +303,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = _plausible(met, first.select("id", "n"), crowd, percent).checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(crowd.withColumn("crowded", F.lit(True)), "id", "full").checkpoint()
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
-    sets = texts.join(_sized(wanted), "id").select("id", "crowded", shingle_set(width)(F.col("text")).alias("shingles")).checkpoint()
+    sets = texts.join(sized(wanted), "id").select("id", "crowded", shingle_set(width)(F.col("text")).alias("shingles")).checkpoint()
     edges = _linked(pairs, sets, percent).checkpoint()
     crowded = sets.where("crowded")
     if not crowded.isEmpty():

@@ -136,12 +136,13 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     copies = marked.groupBy("lang", "mark", "source").agg(F.count("*").alias("times")).checkpoint()
     texts = marked.groupBy("lang", "mark").agg(F.first("text").alias("text"))
     once = texts.join(copies.groupBy("lang", "mark").agg(F.collect_list(F.struct("source", "times")).alias("copies")), ["lang", "mark"])
-    counts = once.select("lang", "text", "copies").mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long").groupBy(
-        "lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).checkpoint()
-
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("everywhere"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents).drop("docs").checkpoint()
-    used = counts.select("lang", "source", "term", "n").join(kept, ["lang", "term"])
-    langs = kept.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("everywhere").alias("lang_total"))
+    # Dealt by term once, so that a term's sources meet without another shuffle.
+    counts = once.select("lang", "text", "copies").mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long").repartition(
+        "lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    everywhere = Window.partitionBy("lang", "term")
+    used = counts.select("lang", "term", "source", "n", F.sum("n").over(everywhere).alias("everywhere"), F.sum("docs").over(everywhere).alias("docs")).where(
+        F.col("docs") >= min_documents).drop("docs").checkpoint()
+    langs = used.select("lang", "term", "everywhere").distinct().groupBy("lang").agg(F.count("*").alias("kept"), F.sum("everywhere").alias("lang_total"))
     totals = used.groupBy("lang", "source").agg(F.count("*").alias("terms"), F.sum("n").alias("total"))
     zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     groups = copies.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").select(
