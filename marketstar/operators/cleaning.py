@@ -143,8 +143,14 @@ def first_staged(clean: DataFrame, key: list[str], values: list[str]) -> DataFra
 
 
 def contradicting_rows(rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """Rows whose values differ from those of the earliest staged row of their key: ``key``, ``id``, ``kept_id``."""
-    kept = rows.groupBy(*key).agg(F.min(F.struct("created_at", "id", *values)).alias("kept"))
+    """Rows whose values differ from those of the earliest staged row of their key: ``key``, ``id``, ``kept_id``.
+
+    Keys with more than one version are found first, so only their rows are joined.
+    """
+    version = F.struct(*values)
+    kept = rows.groupBy(*key).agg(
+        F.min(F.struct("created_at", "id", *values)).alias("kept"), F.min(version).alias("low"), F.max(version).alias("high")
+    ).where(~F.col("low").eqNullSafe(F.col("high"))).drop("low", "high")
     differs = [~F.col(v).eqNullSafe(F.col(f"kept.{v}")) for v in values]
     return rows.join(kept, key).where(reduce(Column.__or__, differs)).select(*key, "id", F.col("kept.id").alias("kept_id"))
 
@@ -193,12 +199,20 @@ def news_waiting_for_symbol(
     raw_news: DataFrame, raw_prices: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:
     """Staged news that would load but for its symbol, which has no staged price yet."""
-    dated = _news_dated(raw_news, start, end)
-    symbols = staged_symbols(raw_prices).withColumnRenamed("symbol", "symbol_searched")
-    waiting = dated.join(symbols, "symbol_searched", "left_anti")
+    waiting = waiting_news(raw_news, raw_prices, start, end)
     return waiting.select("id", "symbol_searched", "url", "published_date")
 
 
+def waiting_news(
+    raw_news: DataFrame, known: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """The staged rows of :func:`news_waiting_for_symbol` in full, for any table of known symbols."""
+    symbols = staged_symbols(known).withColumnRenamed("symbol", "symbol_searched")
+    return _news_dated(raw_news, start, end).join(symbols, "symbol_searched", "left_anti").select(
+        *raw_news.columns, "published_date"
+    )
+
+
 # --- observations -----------------------------------------------------------------------
 
 

@@ -3,13 +3,19 @@
 Dimensions are insert-only: a member, once given a surrogate key, keeps it.
 New members are numbered after the largest existing key in binary order of
 their natural key (see ``marketstar.operators.ranking.dense_keys``).
+
+Attributes that staging lacks come from a lookup: a table with one row for each
+``symbol`` (any of ``company_name``, ``sector``, ``industry``) or ``series_id`` (any
+of ``units``, ``frequency``). A caller's lookup replaces the values of the default
+symbols; for series it fills in before them. Ids compare exactly; an absent entry
+or a null value leaves the default.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.functions.calendar import day_name, is_weekend, month_name
@@ -88,7 +94,22 @@ def _new_members(candidates: DataFrame, column: str, existing: DataFrame | None)
     return members
 
 
-def security_members(raw_prices: DataFrame, existing: DataFrame | None = None, run_ts=None) -> DataFrame:
+def _looked_up(members: DataFrame, lookup: DataFrame | None, key: str, defaults: dict[str, Column]) -> DataFrame:
+    """``members`` with one column for each of ``defaults``, taken from the lookup where it has a value.
+
+    An id given twice takes the smallest value of each attribute, so the lookup never adds members.
+    """
+    given = [c for c in defaults if lookup is not None and c in lookup.columns]
+    if not given:
+        return members.select("*", *[value.alias(c) for c, value in defaults.items()])
+    entries = lookup.groupBy(key).agg(*[F.min(c).alias(f"given_{c}") for c in given])
+    value = lambda c: F.coalesce(f"given_{c}", defaults[c]) if c in given else defaults[c]
+    return members.join(entries, key, "left").select(*[members[c] for c in members.columns], *[value(c).alias(c) for c in defaults])
+
+
+def security_members(
+    raw_prices: DataFrame, existing: DataFrame | None = None, run_ts=None, lookup: DataFrame | None = None
+) -> DataFrame:
     """New rows of the security dimension: every unseen symbol of all staged prices, valid or not.
 
     Keys continue after the largest existing key, in binary order of symbol.
@@ -96,17 +117,18 @@ def security_members(raw_prices: DataFrame, existing: DataFrame | None = None, r
     new = _new_members(raw_prices, "symbol", existing)
     keyed = dense_keys(new, "symbol", "security_key", start=max_key(existing, "security_key"))
     symbol = F.col("symbol")
-    known = symbol.isin(*KNOWN_COMPANIES)
+    known = symbol.isin(*KNOWN_COMPANIES) if lookup is None else F.lit(False)
+    names = F.create_map(*[F.lit(x) for kv in KNOWN_COMPANIES.items() for x in kv])
+    defaults = {
+        "company_name": F.coalesce(F.when(known, F.try_element_at(names, symbol)), F.split_part(symbol, F.lit("."), F.lit(1))),
+        "sector": F.when(known, F.lit(KNOWN_SECTOR)).otherwise(F.lit(UNKNOWN)),
+        "industry": F.when(known, F.lit(KNOWN_INDUSTRY)).otherwise(F.lit(UNKNOWN)),
+    }
     ts = wall_clock(run_ts) if run_ts is not None else F.localtimestamp()
-    return keyed.select(
+    return _looked_up(keyed, lookup, "symbol", defaults).select(
         F.col("security_key").cast("int").alias("security_key"),
-        symbol.alias("symbol"),
-        F.coalesce(
-            F.try_element_at(F.create_map(*[F.lit(x) for kv in KNOWN_COMPANIES.items() for x in kv]), symbol),
-            F.split_part(symbol, F.lit("."), F.lit(1)),
-        ).alias("company_name"),
-        F.when(known, F.lit(KNOWN_SECTOR)).otherwise(F.lit(UNKNOWN)).alias("sector"),
-        F.when(known, F.lit(KNOWN_INDUSTRY)).otherwise(F.lit(UNKNOWN)).alias("industry"),
+        "symbol",
+        *defaults,
         F.lit(0).cast("bigint").alias("market_cap"),
         ts.alias("created_at"),
     )
@@ -118,7 +140,9 @@ def series_titles(raw_econ: DataFrame) -> DataFrame:
     return first.select("series_id", F.col("first.series_name").alias("series_name"))
 
 
-def indicator_members(raw_econ: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def indicator_members(
+    raw_econ: DataFrame, existing: DataFrame | None = None, lookup: DataFrame | None = None
+) -> DataFrame:
     """New rows of the indicator dimension: every unseen series of all staged observations."""
     titles = series_titles(raw_econ)
     if existing is not None:
@@ -126,11 +150,14 @@ def indicator_members(raw_econ: DataFrame, existing: DataFrame | None = None) ->
     keyed = dense_keys(titles, "series_id", "indicator_key", start=max_key(existing, "indicator_key"))
     keyed = keyed.join(titles, "series_id")
     sid = F.col("series_id")
-    return keyed.select(
+    defaults = {
+        "units": _lookup(SERIES_UNITS, sid, DEFAULT_UNITS),
+        "frequency": _lookup(SERIES_FREQUENCY, sid, DEFAULT_FREQUENCY),
+    }
+    return _looked_up(keyed, lookup, "series_id", defaults).select(
         F.col("indicator_key").cast("int").alias("indicator_key"),
-        sid.alias("series_id"),
+        "series_id",
         F.col("series_name").alias("indicator_name"),
         F.col("series_name").alias("description"),
-        _lookup(SERIES_UNITS, sid, DEFAULT_UNITS).alias("units"),
-        _lookup(SERIES_FREQUENCY, sid, DEFAULT_FREQUENCY).alias("frequency"),
+        *defaults,
     )

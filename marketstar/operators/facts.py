@@ -74,6 +74,21 @@ def article_id(*parts: str) -> F.Column:
     )
 
 
+#: Up to so many different urls (some 20 MB) a batch's urls are sent to the stored ones instead of moving those.
+BATCH_URLS = 200_000
+
+
+def known_urls(existing: DataFrame, hits: DataFrame) -> DataFrame:
+    """The urls of ``hits`` that ``existing`` holds.
+
+    Stored urls grow with every load while a load's own are few, so theirs are
+    sent to each task that scans stored ones and no stored url is shuffled.
+    """
+    urls = hits.select("url").distinct().checkpoint()
+    few = urls.count() <= BATCH_URLS
+    return existing.select("url").join(F.broadcast(urls) if few else urls, "url", "left_semi").distinct()
+
+
 def news_delta(
     clean: DataFrame, dim_security: DataFrame, existing: DataFrame | None = None, run_ts=None
 ) -> DataFrame:
@@ -86,7 +101,7 @@ def news_delta(
         dim_security.select(F.col("symbol").alias("symbol_searched"), "security_key"), "symbol_searched", "inner"
     )
     if existing is not None:
-        keyed = keyed.join(existing.select("url").distinct(), "url", "left_anti")
+        keyed = keyed.join(known_urls(existing, keyed), "url", "left_anti")
     return keyed.select(
         article_id("url", "symbol_searched", "id").alias("article_id"),
         F.col("date_key").cast("int"),

@@ -1,4 +1,4 @@
-"""Replays of the hourly schedule: what the warehouse holds after one load per staging hour.
+"""Replay of the hourly schedule for news: what the warehouse holds after one load per staging hour.
 
 News has a closed form, so no loop over hours is needed. A staged hit becomes
 loadable in the hour it was staged or, if later, the first hour its symbol has
@@ -6,33 +6,14 @@ staged prices. A url loads in the first hour any of its hits is loadable, with
 every hit loadable by then, and never again. So a hit loads exactly when its
 own loadable hour equals the earliest loadable hour of its url: one grouped
 minimum per url and a join.
-
-The pending change update is genuinely sequential: each run's update depends
-on which rows earlier updates left at zero. It is simulated per series with
-``applyInPandas``. A series holds at most one row per calendar day, so a
-group is bounded by the calendar (4,018 rows), and series are spread over
-tasks by the grouping shuffle.
 """
 
 from __future__ import annotations
 
-import sys
-from decimal import ROUND_HALF_UP, Decimal, localcontext
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.operators import cleaning, facts
-from marketstar.operators.ranking import dense_keys
-
-CHANGE_LIMIT = Decimal(facts.CHANGE_LIMIT)
-_FOUR_PLACES = Decimal("0.0001")
-
-# The per-series simulation runs in Python workers; shipping this module's
-# functions by value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _hour(c: str) -> F.Column:
@@ -51,80 +32,3 @@ def replay_news_hourly(raw_news: DataFrame, raw_prices: DataFrame, dim_security:
     first = loadable.groupBy("url").agg(F.min("load_hour").alias("first_hour"))
     loaded = loadable.join(first, "url").filter(F.col("load_hour") == F.col("first_hour"))
     return facts.news_delta(loaded.drop("priced_hour", "load_hour", "first_hour"), dim_security)
-
-
-def _round4(x: Decimal) -> Decimal:
-    return x.quantize(_FOUR_PLACES, rounding=ROUND_HALF_UP)
-
-
-def _pending_update(dates: list[int], values: dict[int, Decimal], change: dict[int, Decimal | None]) -> bool:
-    """One pending update over a series in place; True when any change value moved."""
-    considered = [d for d in dates if change[d] is not None and change[d] == 0]
-    moved = False
-    for prev_d, d in zip(considered, considered[1:]):
-        prev = values[prev_d]
-        if prev == 0:
-            new = Decimal(0)
-        else:
-            with localcontext() as ctx:
-                ctx.prec = 60
-                new = _round4((values[d] - prev) * 100 / prev)
-            if abs(new) >= CHANGE_LIMIT:
-                new = None
-        if new != change[d]:
-            moved = True
-        change[d] = new
-    return moved
-
-
-def _simulate_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Run the loads and pending updates of one series over its run steps."""
-    total = int(pdf["total_steps"].iloc[0])
-    pdf = pdf.sort_values(["step", "date_key"])
-    by_step = {s: g for s, g in pdf.groupby("step")}
-    steps = sorted(by_step)
-    values: dict[int, Decimal] = {}
-    change: dict[int, Decimal | None] = {}
-    dates: list[int] = []
-    for i, step in enumerate(steps):
-        for row in by_step[step].itertuples(index=False):
-            values[int(row.date_key)] = Decimal(row.value)
-            change[int(row.date_key)] = Decimal(0)
-        dates = sorted(values)
-        runs = (steps[i + 1] if i + 1 < len(steps) else total + 1) - step
-        for _ in range(runs):
-            if not _pending_update(dates, values, change):
-                break
-    return pd.DataFrame(
-        {
-            "series_id": pdf["series_id"].iloc[0],
-            "date_key": dates,
-            "value": [values[d] for d in dates],
-            "change_percent": [change[d] for d in dates],
-        }
-    )
-
-
-def replay_changes_hourly(raw_econ: DataFrame) -> DataFrame:
-    """fact_economics after one load per staging hour, each followed by the pending update."""
-    hours = raw_econ.select(_hour("created_at").alias("hour"))
-    steps = dense_keys(hours, "hour", "step")
-    total = steps.agg(F.max("step")).first()[0] or 0
-    clean = cleaning.clean_observations(raw_econ)
-    first = clean.groupBy("series_id", "series_date", "date_key").agg(
-        F.min(F.struct("created_at", "id", "value")).alias("first")
-    )
-    keyed = first.select(
-        "series_id",
-        "date_key",
-        F.col("first.value").alias("value"),
-        F.date_trunc("hour", F.col("first.created_at")).alias("hour"),
-    ).join(steps, "hour")
-    return (
-        keyed.select("series_id", "date_key", "value", "step", F.lit(total).alias("total_steps"))
-        .groupBy("series_id")
-        .applyInPandas(
-            _simulate_series,
-            "series_id string, date_key int, value decimal(15,4), change_percent decimal(8,4)",
-        )
-    )

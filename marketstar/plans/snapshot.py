@@ -1,8 +1,8 @@
 """The page refresh: recompute the four page results and store them; export the payload.
 
-Results are stored as snapshot tables beside the warehouse
-(``results/<name>/version=NNNNNN``), so a refresh replaces what readers see
-atomically and never removes files a reader may hold open.
+Results are stored as side tables of the warehouse (``results/<name>``). All of
+a refresh's results replace the earlier ones at once, and no file that a reader
+may hold open is removed.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from marketstar.operators import market, panels
 from marketstar.operators.checks import table_counts
-from marketstar.sources.warehouse import Warehouse
+from marketstar.sources.warehouse import View, Warehouse
 
 RESULTS = ("price_history", "latest_news", "recent_indicators", "market_breadth")
 
 
-def page_results(warehouse: Warehouse, as_of: dt.date) -> dict[str, DataFrame]:
+def page_results(warehouse: View, as_of: dt.date) -> dict[str, DataFrame]:
     """The four page results over the stored warehouse."""
     fp = warehouse.read("fact_prices")
     sec = warehouse.read("dim_security")
@@ -38,12 +38,12 @@ def page_results(warehouse: Warehouse, as_of: dt.date) -> dict[str, DataFrame]:
 
 def refresh_snapshot(warehouse: Warehouse, as_of: dt.date) -> DataFrame:
     """Overwrite the four result tables; return (result_name, row_count) of what was stored."""
-    stored = {}
-    for name, df in page_results(warehouse, as_of).items():
-        table = f"results/{name}"
-        warehouse.write_snapshot(table, df)
-        stored[name] = warehouse.read_snapshot(table, df.schema)
-    counts = table_counts(stored)
+    load = warehouse.begin()
+    results = page_results(load, as_of)
+    for name, df in results.items():
+        load.replace(f"results/{name}", df)
+    load.commit()
+    counts = table_counts({name: load.read_side(f"results/{name}", df.schema) for name, df in results.items()})
     return counts.select(F.col("table_name").alias("result_name"), "row_count")
 
 

@@ -1,29 +1,25 @@
-"""The transform job: all staging into the star schema in one checked run.
+"""The transform job: staging into the star schema in one checked run.
 
 Order of work:
 
-1. Create missing warehouse tables.
-2. Validate staging. Under ``on_error="fail"`` any malformed row, any key of an
+1. Find the staged batches that no earlier run has loaded
+   (``marketstar.sources.batches``); only their rows are typed. News that waits
+   for its symbol is kept from run to run.
+2. Validate them. Under ``on_error="fail"`` any malformed row, any key of an
    unloaded fact staged with two versions, or a new series with two titles
    stops the run before anything is written. Under ``"quarantine"`` those rows
    are appended to quarantine tables and the first staged version wins. A
    conflicting row is stored once, with the id of the row that was kept.
 3. Build every delta (calendar days, securities, indicators, prices, news,
-   observations) against the current tables and checkpoint it. A delta
-   anti-joins its own target, so it must be materialised before the target
-   grows; the checkpoint lives in the shared checkpoint folder and survives
-   lost executors.
+   observations) against the current tables and checkpoint it. Of the stored
+   facts, only months that the delta touches are read.
 4. Check the deltas: required columns, unique grain, foreign keys.
-5. Write dimensions, then facts.
-6. Update ``change_percent`` of the economics fact (full history by default,
-   or the pending-rows variant) and store it as a new snapshot.
-
-Plain Parquet has no multi-table transaction. Each table write commits
-atomically; a run stopped between writes is completed by running it again,
-because every delta excludes keys already stored and keys are derived from
-the data (surrogate keys continue after the largest stored key, fact ids come
-from the grain, article ids from the staged row). Readers may see a partly
-loaded warehouse while a run is in progress.
+5. Write dimensions, then facts. ``change_percent`` of new observations is
+   computed before they are written (full history by default, or the pending-rows
+   variant); if it changes in stored rows, their months are written anew.
+6. Commit. Until then readers see the warehouse as the last run left it, and so
+   does the next run if this one stops: it finds the same batches unloaded and
+   gives the same keys.
 """
 
 from __future__ import annotations
@@ -31,20 +27,26 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketstar import schemas
 from marketstar.functions.arith import percent_change
-from marketstar.functions.parsing import date_key, wall_clock
+from marketstar.functions.parsing import date_key, month_key, wall_clock
 from marketstar.operators import checks, cleaning, dimensions, facts
 from marketstar.session import shared_dir
-from marketstar.sources.warehouse import Warehouse
+from marketstar.sources import batches
+from marketstar.sources.warehouse import Load, Warehouse
 
 ON_ERROR = ("fail", "quarantine")
 CHANGE_MODES = ("full", "pending")
-FEEDS = ("prices", "news", "economics")
+#: The staging table of each feed.
+FEED_TABLES = {"prices": "raw_stock_prices", "news": "raw_news_articles", "economics": "raw_econ_data"}
+FEEDS = tuple(FEED_TABLES)
+#: Staged news whose symbol has no staged price yet, kept until it has.
+WAITING_NEWS = "waiting_news"
 
 
 class LoadRejected(RuntimeError):
@@ -102,6 +104,45 @@ def _new_rows_by_id(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored.select("id"), "id", "left_anti")
 
 
+def _months(rows: DataFrame) -> list[int]:
+    """The months of typed or fact rows, at most as many as the calendar has."""
+    month = F.col("month_key") if "month_key" in rows.columns else month_key(F.col("date_key"))
+    return sorted(r.m for r in rows.select(month.alias("m")).distinct().collect())
+
+
+def _unloaded(load: Load, staging: Mapping[str, DataFrame], tables: Iterable[str]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """For each staging table, the batches still to load and their rows."""
+    log = load.read_side(batches.LOADED_BATCHES, batches.SCHEMA)
+    first = load.is_empty(batches.LOADED_BATCHES)
+    new, rows = {}, {}
+    for table in tables:
+        found = batches.staged_batches(staging[table], table) if first else batches.unloaded_batches(staging[table], table, log)
+        new[table] = materialize(found)
+        rows[table] = staging[table] if first else batches.rows_of(staging[table], new[table])
+    return new, rows
+
+
+def _write_changes(load: Load, delta: DataFrame, update: Callable[[DataFrame], DataFrame], whole_series: bool) -> None:
+    """Append new observations with their change, and rewrite the months in which stored changes differ.
+
+    ``whole_series`` says that the update of a series depends on that series
+    alone, so that only series with new rows are read.
+    """
+    stored = load.read("fact_economics")
+    touched = stored.join(delta.select("indicator_key").distinct(), "indicator_key", "left_semi") if whole_series else stored
+    before = touched.select("*", F.lit(False).alias("is_new"), F.col("change_percent").alias("was"))
+    added = delta.select(*stored.columns, F.lit(True).alias("is_new"), F.col("change_percent").alias("was"))
+    updated = materialize(update(before.unionByName(added)))
+    months = _months(updated.where(~F.col("is_new") & ~F.col("change_percent").eqNullSafe(F.col("was"))))
+    if months:
+        in_months = F.col("month_key").isin(months)
+        same = stored.where(in_months).join(updated.select("id"), "id", "left_anti")
+        load.replace_months("fact_economics", same.unionByName(updated.where(in_months).select(stored.columns)), months)
+    appended = updated.where("is_new") if not months else updated.where("is_new").where(~F.col("month_key").isin(months))
+    if not appended.isEmpty():
+        load.append("fact_economics", appended)
+
+
 def run_transform(
     spark: SparkSession,
     staging: Mapping[str, DataFrame],
@@ -111,15 +152,16 @@ def run_transform(
     run_ts: dt.datetime | None = None,
     after_write: Callable[[str], None] | None = None,
     feeds: Iterable[str] = FEEDS,
+    companies: DataFrame | None = None,
+    series: DataFrame | None = None,
 ) -> TransformResult:
-    """Load all staging into ``warehouse``; return table counts and what was appended.
+    """Load staging into ``warehouse``; return table counts and what was appended.
 
-    ``after_write`` is called with each table name once its write committed
-    (for progress reporting or to stop a run part way, as a test does).
+    ``after_write`` is called with each table name once it is written, before
+    readers see it (for progress reporting or to stop a run part way).
     ``feeds`` limits the run to some of "prices", "news" and "economics".
-
-    Every run reads all staging. What is stored already is left out by key, so
-    rows that were committed late, with an older ``created_at``, load as well.
+    ``companies`` and ``series`` are lookups of attributes for new dimension
+    members (see ``marketstar.operators.dimensions``).
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -131,36 +173,52 @@ def run_transform(
     feeds = set(feeds)
     prices_on, news_on, econ_on = "prices" in feeds, "news" in feeds, "economics" in feeds
     warehouse.create()
-    cur = {t: warehouse.read(t) for t in schemas.WAREHOUSE}
-    all_news = staging["raw_news_articles"]
-    raw_prices, raw_econ = staging["raw_stock_prices"], staging["raw_econ_data"]
+    load = warehouse.begin()
+    cur = {t: load.read(t) for t in schemas.WAREHOUSE}
+
+    # 1. what to read; new symbols of all staged prices are known to the news feed too
+    wanted = {FEED_TABLES[f] for f in feeds} | ({"raw_stock_prices"} if news_on else set())
+    new_batches, raw = _unloaded(load, staging, sorted(wanted))
+    raw_prices, raw_econ = raw.get("raw_stock_prices"), raw.get("raw_econ_data")
     # Staged text is typed once per run; rejects, conflicts and deltas all read the typed rows.
     typed_p = materialize(cleaning.typed_prices(raw_prices)) if prices_on else None
     typed_o = materialize(cleaning.typed_observations(raw_econ)) if econ_on else None
     clean_p = cleaning.clean_typed_prices(typed_p) if prices_on else None
     clean_o = cleaning.clean_typed_observations(typed_o) if econ_on else None
 
+    def stored_months(table: str, rows: DataFrame) -> DataFrame:
+        return cur[table] if load.is_empty(table) else cur[table].where(F.col("month_key").isin(_months(rows)))
+
+    old_prices = stored_months("fact_prices", clean_p) if prices_on else None
+    old_econ = stored_months("fact_economics", clean_o) if econ_on else None
+
     # 2. validation
-    problems: dict[str, DataFrame] = {}
+    rejects: dict[str, DataFrame] = {}
     if prices_on:
-        problems["price_rejects"] = cleaning.typed_price_rejects(typed_p)
-        problems["price_conflicts"] = _not_loaded(
-            cleaning.price_conflicts(clean_p), cur["fact_prices"], "symbol", "trade_date"
-        )
+        rejects["price_rejects"] = cleaning.typed_price_rejects(typed_p)
     if econ_on:
-        problems["observation_rejects"] = cleaning.typed_observation_rejects(typed_o)
-        problems["observation_conflicts"] = _not_loaded(
-            cleaning.observation_conflicts(clean_o), cur["fact_economics"], "series_id", "series_date"
-        )
-        problems["indicator_title_conflicts"] = cleaning.indicator_title_conflicts(raw_econ).join(
-            cur["dim_economic_indicator"].select("series_id"), "series_id", "left_anti"
-        )
-    if on_error == "fail" and problems:
+        rejects["observation_rejects"] = cleaning.typed_observation_rejects(typed_o)
+    quarantined = {
+        name: load.read_side(name, schemas.relaxed(rows.schema).add("quarantined_at", "timestamp_ntz"))
+        for name, rows in rejects.items()
+    }
+    if on_error == "fail":
+        # Staging still holds the rows that earlier runs put into quarantine.
+        problems = {name: rows.unionByName(quarantined[name].drop("quarantined_at")) for name, rows in rejects.items()}
+        if prices_on:
+            problems["price_conflicts"] = _not_loaded(cleaning.price_conflicts(clean_p), old_prices, "symbol", "trade_date")
+        if econ_on:
+            problems["observation_conflicts"] = _not_loaded(
+                cleaning.observation_conflicts(clean_o), old_econ, "series_id", "series_date"
+            )
+            problems["indicator_title_conflicts"] = cleaning.indicator_title_conflicts(raw_econ).join(
+                cur["dim_economic_indicator"].select("series_id"), "series_id", "left_anti"
+            )
         tagged = None
         for name, df in problems.items():
             part = df.select(F.lit(name).alias("problem")).limit(1)
             tagged = part if tagged is None else tagged.unionByName(part)
-        found = sorted(r.problem for r in tagged.collect())
+        found = sorted(r.problem for r in tagged.collect()) if tagged is not None else []
         if found:
             raise LoadRejected(f"staging has rows that break the load: {', '.join(found)}")
 
@@ -170,34 +228,31 @@ def run_transform(
 
     new_days = materialize(dimensions.new_calendar_days(spark, cur["dim_date"]))
     new_sec = (
-        materialize(dimensions.security_members(raw_prices, cur["dim_security"], run_ts=run_ts))
+        materialize(dimensions.security_members(raw_prices, cur["dim_security"], run_ts=run_ts, lookup=companies))
         if prices_on or news_on else none("dim_security")
     )
     new_ind = (
-        materialize(dimensions.indicator_members(raw_econ, cur["dim_economic_indicator"]))
+        materialize(dimensions.indicator_members(raw_econ, cur["dim_economic_indicator"], lookup=series))
         if econ_on else none("dim_economic_indicator")
     )
     all_days = cur["dim_date"].unionByName(new_days)
     all_sec = cur["dim_security"].unionByName(new_sec)
     all_ind = cur["dim_economic_indicator"].unionByName(new_ind)
     d_prices = (
-        materialize(facts.price_delta(clean_p, all_sec, cur["fact_prices"], run_ts=run_ts))
+        materialize(facts.price_delta(clean_p, all_sec, old_prices, run_ts=run_ts))
         if prices_on else none("fact_prices")
     )
-    d_news = (
-        materialize(
-            # The security dimension now holds every staged symbol, so it stands in for price staging.
-            facts.news_delta(
-                cleaning.clean_news(all_news, all_sec),
-                all_sec,
-                cur["fact_news"],
-                run_ts=run_ts,
-            )
-        )
-        if news_on else none("fact_news")
-    )
+    d_news, waiting = none("fact_news"), None
+    if news_on:
+        raw_news = raw["raw_news_articles"]
+        held = load.read_side(WAITING_NEWS, raw_news.schema)
+        candidates = raw_news.unionByName(held)
+        # The security dimension now holds every staged symbol, so it stands in for price staging.
+        stored_news = None if load.is_empty("fact_news") else cur["fact_news"]
+        d_news = materialize(facts.news_delta(cleaning.clean_news(candidates, all_sec), all_sec, stored_news, run_ts=run_ts))
+        waiting = materialize(cleaning.waiting_news(candidates, all_sec).drop("published_date").dropDuplicates(["id"]))
     d_econ = (
-        materialize(facts.economics_delta(clean_o, all_ind, cur["fact_economics"], run_ts=run_ts))
+        materialize(facts.economics_delta(clean_o, all_ind, old_econ, run_ts=run_ts))
         if econ_on else none("fact_economics")
     )
 
@@ -223,37 +278,30 @@ def run_transform(
         names = ", ".join(sorted(r.check for r in failed))
         raise LoadRejected(f"the load's deltas fail the {names} check")
 
-    if econ_on:
-        update = facts.with_full_history_change if change_mode == "full" else pending_change_update
-        if on_error == "fail":  # before anything is written
-            whole = cur["fact_economics"].unionByName(d_econ.select(*cur["fact_economics"].columns))
-            if not update(whole).filter(F.col("change_percent").isNull()).isEmpty():
-                raise LoadRejected("a change of 10,000% or more does not fit change_percent")
+    update = facts.with_full_history_change if change_mode == "full" else pending_change_update
+    if econ_on and on_error == "fail":  # before anything is written
+        whole = cur["fact_economics"].unionByName(d_econ.select(*cur["fact_economics"].columns))
+        if not update(whole).filter(F.col("change_percent").isNull()).isEmpty():
+            raise LoadRejected("a change of 10,000% or more does not fit change_percent")
 
     if on_error == "quarantine":
-        for name in ("price_rejects", "observation_rejects"):
-            if name not in problems:
-                continue
-            rows = problems[name]
-            stored = warehouse.read_side(name, schemas.relaxed(rows.schema).add("quarantined_at", "timestamp_ntz"))
-            fresh = _new_rows_by_id(rows, stored).withColumn("quarantined_at", wall_clock(run_ts))
-            warehouse.append_side(name, fresh)
+        for name, rows in rejects.items():
+            load.append(name, _new_rows_by_id(rows, quarantined[name]).withColumn("quarantined_at", wall_clock(run_ts)))
         conflicts = []
         if prices_on:
             rows = cleaning.contradicting_rows(clean_p, ["symbol", "trade_date"], cleaning.VERSION_COLUMNS)
-            conflicts.append(("fact_prices", _not_loaded(rows, cur["fact_prices"], "symbol", "trade_date")))
+            conflicts.append(("fact_prices", _not_loaded(rows, old_prices, "symbol", "trade_date")))
         if econ_on:
             rows = cleaning.contradicting_rows(clean_o, ["series_id", "series_date"], ["value"])
-            conflicts.append(("fact_economics", _not_loaded(rows, cur["fact_economics"], "series_id", "series_date")))
+            conflicts.append(("fact_economics", _not_loaded(rows, old_econ, "series_id", "series_date")))
             rows = cleaning.contradicting_rows(raw_econ, ["series_id"], ["series_name"])
             conflicts.append(("dim_economic_indicator", rows.join(cur["dim_economic_indicator"], "series_id", "left_anti")))
-        stored = warehouse.read_side("conflicts", schemas.CONFLICTS).select("table_name", "id")
-        for table, rows in conflicts:
-            fresh = rows.select(F.lit(table).alias("table_name"), "id", "kept_id", wall_clock(run_ts).alias("quarantined_at"))
-            warehouse.append_side("conflicts", fresh.join(stored, ["table_name", "id"], "left_anti"))
+        if conflicts:
+            found = [rows.select(F.lit(table).alias("table_name"), "id", "kept_id", wall_clock(run_ts).alias("quarantined_at"))
+                     for table, rows in conflicts]
+            load.append("conflicts", reduce(DataFrame.unionByName, found))
 
     # 5. dimensions before facts
-    appended: dict[str, int] = {}
     deltas = {
         "dim_date": new_days,
         "dim_security": new_sec,
@@ -262,22 +310,19 @@ def run_transform(
         "fact_news": d_news,
         "fact_economics": d_econ,
     }
+    appended = {r.table_name: r.row_count for r in checks.table_counts(deltas).collect()}
     for table, delta in deltas.items():
-        n = delta.count()
-        appended[table] = n
-        if n:
-            warehouse.append(table, delta)
+        if table == "fact_economics" and econ_on and (appended[table] or change_mode == "pending"):
+            _write_changes(load, delta, update, whole_series=change_mode == "full")
+        elif appended[table]:
+            load.append(table, delta)
         notify(table)
-
-    # 6. change update
-    if econ_on:
-        stored = warehouse.read("fact_economics")
-        updated = materialize(update(stored))
-        differs = updated.alias("u").join(stored.alias("s"), "id").filter(
-            ~F.col("u.change_percent").eqNullSafe(F.col("s.change_percent"))
-        )
-        if not differs.isEmpty():
-            warehouse.replace("fact_economics", updated)
-        notify("change_percent")
-
-    return TransformResult(counts=warehouse.counts(), appended=appended, deltas=deltas, run_ts=run_ts)
+    if waiting is not None and not (waiting.isEmpty() and load.is_empty(WAITING_NEWS)):
+        load.replace(WAITING_NEWS, waiting)
+    for feed in sorted(feeds):
+        if not new_batches[FEED_TABLES[feed]].isEmpty():
+            load.append(batches.LOADED_BATCHES, new_batches[FEED_TABLES[feed]])
+
+    # 6. readers see everything at once
+    load.commit()
+    return TransformResult(counts=load.counts(), appended=appended, deltas=deltas, run_ts=run_ts)

@@ -164,7 +164,7 @@ def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
 def _quarantined(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Append rejected rows to a quarantine table beside a warehouse; return what it holds."""
     wh = Warehouse(spark, scratch_path(spark, "quarantine"))
-    wh.append_side(name, rows)
+    wh.append(name, rows)
     return wh.read_side(name, rows.schema)
 
 
@@ -551,18 +551,14 @@ def indicator_change_pending(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_replay_news(spark: SparkSession, folder: str) -> DataFrame:
     """fact_news after one load per staging hour."""
     w = FirstLoad.of_folder(spark, folder)
-    out = replay.replay_news_hourly(w.raw_news, w.raw_prices, w.dim_security)
-    return out.select(
+    wh = _fresh_warehouse(spark, "replay-news")
+    wh.append("fact_news", replay.replay_news_hourly(w.raw_news, w.raw_prices, w.dim_security))
+    return wh.read("fact_news").select(
         "article_id", "security_key", "date_key", "symbol", "title", "description", "url", "source_name",
         "sentiment_score",
     )
 
 
-def hourly_replay_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """fact_economics after one load and pending change update per staging hour."""
-    return replay.replay_changes_hourly(tables.read_table(spark, folder, "raw_econ_data"))
-
-
 def _loaded(spark: SparkSession, folder: str, label: str) -> Warehouse:
     wh = _fresh_warehouse(spark, label)
     transform_job(spark, tables.staging(spark, folder), wh, on_error="quarantine")

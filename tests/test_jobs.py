@@ -57,9 +57,8 @@ def test_retry_after_a_stop_finishes_without_duplicates(spark, sf0001, scratch):
 
     with pytest.raises(Stop):
         run_transform(spark, staging, wh, on_error="quarantine", after_write=stop)
-    keys = {r.symbol: r.security_key for r in wh.read("dim_security").collect()}
+    assert all(wh.read(t).isEmpty() for t in schemas.WAREHOUSE)  # readers see none of the stopped load
     assert counts(run_transform(spark, staging, wh, on_error="quarantine")) == reference
-    assert {r.symbol: r.security_key for r in wh.read("dim_security").collect()} == keys
     assert wh.read("fact_news").groupBy("staged_id").count().filter("count > 1").count() == 0
     assert wh.read("fact_news").select("article_id").distinct().count() == reference["fact_news"]
 
@@ -101,22 +100,6 @@ def test_hourly_news_replay_equals_a_loop_over_hours(spark, sf0001):
     assert got == want
 
 
-def test_hourly_change_replay_equals_a_loop_over_hours(spark, sf0001):
-    raw = tables.read_table(spark, sf0001, "raw_econ_data")
-    hours = sorted(_hours(raw))[:40]
-    raw = raw.filter(F.date_trunc("hour", "created_at") <= F.lit(hours[-1]))
-    dim = dimensions.indicator_members(raw)
-    stored = None
-    for h in hours:
-        upto = raw.filter(F.date_trunc("hour", "created_at") <= F.lit(h))
-        delta = facts.economics_delta(cleaning.clean_observations(upto), dim, existing=stored)
-        merged = delta if stored is None else stored.unionByName(delta)
-        stored = pending_change_update(merged).checkpoint(eager=True)
-    want = {(r.series_id, r.date_key): (r.value, r.change_percent) for r in stored.collect()}
-    got = {(r.series_id, r.date_key): (r.value, r.change_percent) for r in replay.replay_changes_hourly(raw).collect()}
-    assert got == want
-
-
 class StopInBatch(RuntimeError):
     pass
 
