@@ -158,7 +158,8 @@ def contradicting_rows(rows: DataFrame, key: list[str], values: list[str]) -> Da
 # --- news -------------------------------------------------------------------------------
 
 
-def _news_dated(raw: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def news_dated(raw: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """Staged hits with a url and a publication date inside the calendar, added as ``published_date``."""
     published_date = ymd_date(F.substring(F.col("published_at"), 1, 10))
     dated = raw.withColumn("published_date", published_date)
     return dated.filter(
@@ -179,7 +180,7 @@ def clean_news(
     raw_news: DataFrame, raw_prices: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:
     """Staged news hits the news load accepts: dated inside the calendar, for a staged symbol."""
-    dated = _news_dated(raw_news, start, end)
+    dated = news_dated(raw_news, start, end)
     symbols = staged_symbols(raw_prices).withColumnRenamed("symbol", "symbol_searched")
     kept = dated.join(symbols, "symbol_searched", "left_semi")
     return kept.select(
@@ -208,7 +209,7 @@ def waiting_news(
 ) -> DataFrame:
     """The staged rows of :func:`news_waiting_for_symbol` in full, for any table of known symbols."""
     symbols = staged_symbols(known).withColumnRenamed("symbol", "symbol_searched")
-    return _news_dated(raw_news, start, end).join(symbols, "symbol_searched", "left_anti").select(
+    return news_dated(raw_news, start, end).join(symbols, "symbol_searched", "left_anti").select(
         *raw_news.columns, "published_date"
     )
 

@@ -155,6 +155,12 @@ def market_breadth(changes: DataFrame) -> DataFrame:
     return changes.agg(*_breadth_aggs("current_price", "previous_price"))
 
 
+def sector_breadth(changes: DataFrame, dim_security: DataFrame) -> DataFrame:
+    """The columns of :func:`market_breadth` for each sector with a compared security."""
+    placed = changes.join(dim_security.select("security_key", "sector"), "security_key")
+    return placed.groupBy("sector").agg(*_breadth_aggs("current_price", "previous_price"))
+
+
 def daily_changes(bars_df: DataFrame) -> DataFrame:
     """Every bar that has an earlier bar of its security, with that bar's date and close."""
     w = Window.partitionBy("symbol").orderBy("full_date")

@@ -173,3 +173,14 @@ def news_flow(fact_news: DataFrame, as_of: dt.date, days: int = NEWS_DAYS) -> Da
     return recent.groupBy("symbol", full_date().alias("full_date")).agg(
         F.count(F.lit(1)).alias("articles"), F.count_distinct("url").alias("distinct_urls")
     )
+
+
+def period_bars(fact_prices: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly bars of every security, unfinished periods included."""
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc(day, p).alias("period_start")) for p in ("week", "month")])
+    each = fact_prices.withColumn("p", F.explode(periods)).select("*", "p.*")
+    edge = lambda pick, c: pick(F.struct("date_key", c))[c].alias(c)
+    return each.groupBy("symbol", "period", "period_start").agg(
+        edge(F.min, "open_price"), F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"), edge(F.max, "close_price"),
+        F.sum(F.col("volume").cast("decimal(28,0)")).cast("decimal(38,0)").alias("volume"), F.count(F.lit(1)).alias("sessions"))

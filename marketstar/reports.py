@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from marketstar import schemas, tables
 from marketstar.functions.parsing import wall_clock
-from marketstar.operators import checks, cleaning, dimensions, facts, latency, market, panels
+from marketstar.operators import asof, checks, cleaning, dimensions, facts, latency, market, outcomes, panels
 from marketstar.plans import replay, snapshot
 from marketstar.plans.load import run_load as load_job
 from marketstar.plans.load import stage_feeds
+from marketstar.plans.transform import LoadRejected
 from marketstar.plans.transform import run_transform as transform_job
 from marketstar.session import scratch_path
 from marketstar.sources import responses as landed
@@ -153,6 +154,47 @@ def stale_securities(spark: SparkSession, folder: str) -> DataFrame:
     return market.stale_securities(FirstLoad.of_folder(spark, folder).symbol_bars)
 
 
+#: A company lookup as a caller may supply it, used by the breadth per sector.
+SECTORS = {"AAPL": "Technology", "MSFT": "Technology", "GOOGL": "Communication", "TSLA": "Automobiles"}
+
+
+def sector_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    """Market breadth of the latest session per sector, with sectors from a lookup given to the load."""
+    companies = spark.createDataFrame(list(SECTORS.items()), "symbol string, sector string")
+    wh = _fresh_warehouse(spark, "sectors")
+    transform_job(spark, tables.staging(spark, folder), wh, on_error="quarantine", feeds=("prices",), companies=companies)
+    loaded = wh.view()
+    return market.sector_breadth(market.day_changes(market.bars(loaded.read("fact_prices"))), loaded.read("dim_security"))
+
+
+def period_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly bars of every security, for charts beyond the page's 30 days."""
+    return panels.period_bars(FirstLoad.of_folder(spark, folder).fact_prices)
+
+
+def indicators_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each indicator's newest value as it was known on the morning of every session."""
+    w = FirstLoad.of_folder(spark, folder)
+    return asof.indicators_as_known(w.clean_observations, w.symbol_bars)
+
+
+def news_price_reaction(spark: SparkSession, folder: str) -> DataFrame:
+    """How each security moved in the first session on or after each day it was in the news."""
+    w = FirstLoad.of_folder(spark, folder)
+    return asof.news_price_reaction(w.fact_news, w.symbol_bars)
+
+
+def indicator_release_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after their date the observations of each series are first staged."""
+    return asof.indicator_release_lag(clean_observations(spark, folder))
+
+
+def release_market_reaction(spark: SparkSession, folder: str) -> DataFrame:
+    """How the market moved in the first session on or after each new economic release."""
+    w = FirstLoad.of_folder(spark, folder)
+    return asof.release_market_reaction(w.clean_observations, w.fact_economics, w.symbol_bars)
+
+
 # --- validation -------------------------------------------------------------------------
 
 
@@ -212,6 +254,17 @@ def indicator_title_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.indicator_title_conflicts(tables.read_table(spark, folder, "raw_econ_data"))
 
 
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many staged rows a first load takes, skips or refuses, per table and reason."""
+    w = FirstLoad.of_folder(spark, folder)
+    return outcomes.load_reconciliation(w.raw_prices, w.raw_news, w.raw_econ)
+
+
+def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded bars that the source staged again with other values, and those values."""
+    return outcomes.price_revisions(clean_prices(spark, folder))
+
+
 # --- first load -------------------------------------------------------------------------
 
 
@@ -249,6 +302,14 @@ def load_fact_economics(spark: SparkSession, folder: str) -> DataFrame:
     return result.deltas["fact_economics"]
 
 
+def indicator_metadata_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicator dimension loaded with units and frequency from the landed series metadata."""
+    wh = _fresh_warehouse(spark, "series-lookup")
+    metadata = landed.series_metadata(tables.read_table(spark, folder, "responses"))
+    transform_job(spark, tables.staging(spark, folder), wh, on_error="quarantine", feeds=("economics",), series=metadata)
+    return wh.read("dim_economic_indicator")
+
+
 def indicator_change(spark: SparkSession, folder: str) -> DataFrame:
     """Percent change of each observation from the previous one of its series, as stored after a load."""
     fe = _first_load(spark, folder, ("economics",)).read("fact_economics")
@@ -347,6 +408,11 @@ def latency_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
     return latency.latency_stats_approx(tables.read_table(spark, folder, "request_log"))
 
 
+def endpoint_monitoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly throughput, error rate and slow requests of each web endpoint."""
+    return latency.endpoint_monitoring(tables.read_table(spark, folder, "request_log"))
+
+
 # --- integrity --------------------------------------------------------------------------
 
 
@@ -402,8 +468,10 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- landing zone -----------------------------------------------------------------------
 
 
-def _triaged(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.triage_responses(tables.read_table(spark, folder, "responses"))
+def _triaged(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """Judged responses; of one ``feed`` if given, so that other feeds' bodies are never moved."""
+    landed_rows = tables.read_table(spark, folder, "responses")
+    return landed.triage_responses(landed_rows if feed is None else landed_rows.where(F.col("feed") == feed))
 
 
 def triage_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,12 +483,12 @@ def triage_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Usable price responses flattened to one text row per symbol and day."""
-    return landed.ingest_prices(_triaged(spark, folder))
+    return landed.ingest_prices(_triaged(spark, folder, landed.PRICES))
 
 
 def ingest_news(spark: SparkSession, folder: str) -> DataFrame:
     """Usable news responses flattened to one text row per article hit."""
-    return landed.ingest_news(_triaged(spark, folder))
+    return landed.ingest_news(_triaged(spark, folder, landed.NEWS))
 
 
 def ingest_series_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,8 +498,8 @@ def ingest_series_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Usable observation rows with their series title."""
-    r = tables.read_table(spark, folder, "responses")
-    return landed.ingest_observations(landed.triage_responses(r), landed.ingest_series_titles(r))
+    titles = landed.ingest_series_titles(tables.read_table(spark, folder, "responses"))
+    return landed.ingest_observations(_triaged(spark, folder, landed.OBSERVATIONS), titles)
 
 
 def extraction_window_news(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,6 +562,56 @@ def transform_retry(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
+def _counts_by_run(runs: dict[str, DataFrame]) -> DataFrame:
+    """``table_name`` and one column of row counts for each entry."""
+    names = iter(runs.items())
+    column, first = next(names)
+    out = first.withColumnRenamed("row_count", column)
+    for column, counts in names:
+        out = out.join(counts.withColumnRenamed("row_count", column), "table_name")
+    return out
+
+
+def all_or_nothing_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts that readers find after a load, after one that stops while writing, and after its rerun."""
+    staging = tables.staging(spark, folder)
+    wh = _fresh_warehouse(spark, "all-or-nothing")
+    after_run1 = transform_job(spark, _before(staging, SECOND_RUN_FROM), wh, on_error="quarantine").counts
+
+    def stop(table: str) -> None:
+        if table == "fact_prices":
+            raise _StopAfter(table)
+
+    try:
+        transform_job(spark, staging, wh, on_error="quarantine", after_write=stop)
+    except _StopAfter:
+        pass
+    open_reader = wh.view()
+    after_stop = wh.counts()
+    after_run3 = transform_job(spark, staging, wh, on_error="quarantine").counts
+    return _counts_by_run({"rows_after_run1": after_run1, "rows_after_stop": after_stop, "rows_open_reader": open_reader.counts(),
+                           "rows_after_run3": after_run3})
+
+
+#: Staging rows created before this instant are committed late, after the first run.
+COMMITTED_LATE_BEFORE = dt.datetime(2024, 1, 1)
+
+
+def failed_load_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts after a load, after a strict one that bad rows stop, and after one that puts them into quarantine."""
+    staging = tables.staging(spark, folder)
+    on_time = {name: df.filter(F.col("created_at") >= wall_clock(COMMITTED_LATE_BEFORE)) for name, df in staging.items()}
+    wh = _fresh_warehouse(spark, "recovery")
+    runs = {"rows_after_run1": transform_job(spark, on_time, wh, on_error="quarantine").counts}
+    try:
+        transform_job(spark, staging, wh, on_error="fail")
+    except LoadRejected:
+        pass
+    runs["rows_after_run2"] = wh.counts()
+    runs["rows_after_run3"] = transform_job(spark, staging, wh, on_error="quarantine").counts
+    return _counts_by_run(runs)
+
+
 def _two_runs(spark: SparkSession, folder: str, label: str, feeds, change_mode: str = "full"):
     staging = tables.staging(spark, folder)
     wh = _fresh_warehouse(spark, label)

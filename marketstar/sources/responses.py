@@ -56,9 +56,13 @@ def _has(keys: Column, key: str) -> Column:
 
 
 def _is_object(body: Column) -> Column:
-    """Whether the body is one JSON object with nothing after it."""
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
+    """Whether the body is one JSON object with nothing after it.
+
+    As the only element of an array it must be one value, and with a second
+    element after it two; text that closes the array itself passes only one of both.
+    """
+    elements = lambda end: F.json_array_length(F.concat(F.lit("["), body, F.lit(end)))
+    return F.coalesce(F.json_object_keys(body).isNotNull() & (elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
 
 
 def _text_at(body: Column, key: str) -> Column:
@@ -178,6 +182,16 @@ def ingest_series_titles(responses: DataFrame) -> DataFrame:
     )
 
 
+def series_metadata(responses: DataFrame) -> DataFrame:
+    """``series_id``, ``units`` and ``frequency`` from each series' latest metadata response that has an entry."""
+    r = responses.filter((F.col("feed") == SERIES) & (F.col("http_status") == 200) & _is_object(F.col("body")))
+    entries = F.from_json("body", "struct<seriess: array<map<string, string>>>").getField("seriess")
+    field = lambda name: F.try_element_at(F.get(entries, 0), F.lit(name)).alias(name)
+    latest = r.where(F.size(entries) > 0).groupBy(F.col("request_key").alias("series_id")).agg(
+        F.max(F.struct("fetched_at", "response_id", field("units"), field("frequency"))).alias("last"))
+    return latest.select("series_id", "last.units", "last.frequency")
+
+
 def ingest_observations(triaged: DataFrame, titles: DataFrame) -> DataFrame:
     """Observation rows of usable responses, without missing-value markers, with their series title.
 
