@@ -34,8 +34,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Identifier-like strings in other forms: long groups of digits, and words around an at sign.
-_OTHER = re.compile(r"(?<![\w+])[0-9(](?:[ ()./-]{0,2}[0-9]){6,18}(?!\w)|[^\s@]{1,64}@[^\s@]{2,}")
-_BEFORE = re.compile(r"(\S+)[^\S\n]+(\S+)[^\S\n]*\Z|(\S+)[^\S\n]*\Z")
+_OTHER = re.compile(r"(?<![\w+])[0-9(](?:[ ()./-]{0,2}[0-9]){6,18}(?!\w)|(?<![^\s@])[^\s@]++@[^\s@]{2,}")
 
 
 @dataclass(frozen=True)
@@ -52,6 +51,12 @@ class Bootstrap:
     prior: float = 1.0
 
 
+def _is_octet(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or "0") <= 255
+
+
 def _luhn(digits: str) -> bool:
     total = 0
     for i, d in enumerate(reversed(digits)):
@@ -79,7 +84,7 @@ def known_entities(text: str) -> list[tuple[str, int, int]]:
     found = [("email", *s) for s in _emails(text)]
     if not _DIGIT.search(text):
         return found
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_is_octet(x) for x in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and _luhn(digits):
@@ -87,6 +92,19 @@ def known_entities(text: str) -> list[tuple[str, int, int]]:
     return found + [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_DIGIT.findall(m[0])) <= 15]
 
 
+def words_before(text: str, end: int) -> list[str]:
+    """The last two words on the line before ``end``, however long they are."""
+    size = 80
+    while True:
+        piece = text[max(0, end - size) : end]
+        line = piece.rpartition("\n")
+        words = line[2].split()
+        # A third word shows that the second is whole.
+        if len(words) > 2 or line[1] or size >= end:
+            return words[-2:]
+        size *= 4
+
+
 def occurrences(text: str) -> list[dict]:
     """All known entities and identifier-like strings, with the words before them (none at the start of a line)."""
     found = known_entities(text)
@@ -100,8 +118,7 @@ def occurrences(text: str) -> list[dict]:
                 found.append((None, *m.span()))
     out = []
     for kind, start, end in found:
-        before = _BEFORE.search(text, max(0, start - 80), start)
-        words = [w for w in before.groups() if w] if before else []
+        words = words_before(text, start)
         out.append({"kind": kind, "start": start, "end": end, "pattern": " ".join(words).lower() or None,
                     "instance": re.sub(r"[\s().-]", "", text[start:end]).lower()})
     return out

@@ -21,11 +21,11 @@ from marketstar.llm.words import chunks, find_words, mix, window_hashes, word_ha
 
 #: Notices that sites and licences put on many pages, in lower case.
 BOILERPLATE = (
-    "all rights reserved", "licensed under", "is licensed under the", "released under the",
-    "terms of use", "terms of service", "privacy policy", "cookie policy", "accept cookies",
-    "uses cookies", "enable javascript", "subscribe to our newsletter", "sign up for our newsletter",
-    "log in to comment", "click here to", "share this article",
+    "all rights reserved", "is licensed under", "licensed under the", "licensed under cc", "released under the", "accept cookies", "uses cookies", "enable javascript",
+    "subscribe to our newsletter", "sign up for our newsletter", "log in to comment", "share this article",
 )
+#: Words that notices share with ordinary sentences. They count where they are half of a line or more.
+NOTICE_WORDS = ("terms of use", "terms of service", "privacy policy", "cookie policy", "click here to")
 
 
 @dataclass(frozen=True)
@@ -47,10 +47,10 @@ class LineRules:
     max_repeated_percent: int = 50
 
 
-_COPYRIGHT = re.compile(r"\s*(?:©|\(c\)|copyright)\s")
+_COPYRIGHT = re.compile(r"\s*(?:©|\(c\)\s|copyright\s+(?:©|\(c\)|[0-9]{4}))")
 _SEPARATOR = re.compile(r"[|»›•]")
-# ASCII bytes that are neither letters, digits nor white space, and those counted as symbols.
-_MARK = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
+# ASCII punctuation other than quotes and commas, of which dialogue is full, and the characters counted as symbols.
+_MARK = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in "\"'," for b in range(256)])
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 _RESULT = pa.struct([
@@ -76,6 +76,9 @@ def line_fails(line: str, marks: int, rules: LineRules) -> bool:
         lower = line.lower()
         if any(notice in lower for notice in BOILERPLATE) or _COPYRIGHT.match(lower):
             return True
+        known = [notice for notice in NOTICE_WORDS if notice in lower]
+        if 2 * sum(len(notice.split()) for notice in known) >= len(words):
+            return True
     if len(words) >= 4 and marks and len(_SEPARATOR.findall(line)) > rules.max_separators * len(words):
         return True
     return len(words) >= 20 and len(set(words)) < rules.min_variety * len(words)
