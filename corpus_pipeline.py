@@ -3,6 +3,12 @@
 Each stage takes ``(spark, docs, folder)`` and returns a table that is written
 before the next stage reads it, so a lost executor never costs more than one
 stage. All but the last return the columns of ``documents``.
+
+Rows with a null or empty text, or without words, fail the quality rules. Repeated
+rows are copies of one document. A null source is a source of its own. Further
+columns pass through all stages but the last, which returns ``doc_id``, ``source``,
+``n_tokens``, ``ids`` and ``restored``. The stages that hand texts to Python set the
+session's Arrow batches to TEXT_ROWS rows.
 """
 
 from __future__ import annotations
@@ -17,6 +23,14 @@ from marketstar.llm.queries import MODEL_FILE, read
 from marketstar.session import scratch_path
 
 
+#: Texts handed to Python at once. The usual 10,000 take hundreds of megabytes outside the heap of each executor.
+TEXT_ROWS = 1_000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+
+
 def _with_text(docs: DataFrame, row: str, text: Column) -> list[Column]:
     """The columns of ``docs`` from the struct ``row``, with a new text and its length."""
     new = {"text": text, "n_chars": F.length(text).cast("long")}
@@ -25,6 +39,7 @@ def _with_text(docs: DataFrame, row: str, text: Column) -> list[Column]:
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop failed lines, and documents that are mostly made of them."""
+    _small_batches(spark)
     kept = quality.clean_documents(docs)
     return kept.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
 
@@ -36,10 +51,10 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of similar ones, the one with the smallest id."""
+    _small_batches(spark)
     groups = set_join.similar_groups(docs)
-    # Checkpointed, so that its measured size decides how it is joined.
     gone = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("gone")).distinct().checkpoint()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    return docs.join(set_join.sized(gone), docs["doc_id"] == F.col("gone"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,6 +64,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts; ``restored`` says whether the ids decode to the text again."""
+    _small_batches(spark)
     model = subwords.read_model(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     ids = docs.select("doc_id", "source", "text", subwords.encode_texts(model)("text").alias("ids"))
     # The model writes a blank as "▁", so that character comes back as a blank.
