@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketstar.session import shared_dir
+from marketstar.session import scratch_path
 
 #: Shorter units repeat by chance or as set phrases, and are left alone.
 MIN_WORDS = 20
@@ -118,16 +118,18 @@ def _cut(separator: str):
 
 
 def _document(id_: Column, text: Column) -> Column:
-    """Tells documents apart even where ids repeat or are missing."""
+    """Together with the id, tells documents apart even where ids repeat or are missing."""
     return F.xxhash64(id_, text)
 
 
 def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", unit: str = "line",
                    min_words: int = MIN_WORDS) -> DataFrame:
     """The later occurrences of repeated units: document (``doc``, ``id``), offsets and ``first`` occurrence."""
-    shared_dir(docs.sparkSession)
-    found = docs.select(_document(docs[id_col], docs[text_col]).alias("doc"), docs[id_col].cast("long").alias("id"),
-                        F.explode(_find(SEPARATORS[unit], min_words)(docs[text_col])).alias("u")).select("doc", "id", "u.*").checkpoint()
+    # There is a passage for nearly every sentence: as a compressed table they take a fraction of a checkpoint.
+    path = scratch_path(docs.sparkSession, "passages")
+    docs.select(_document(docs[id_col], docs[text_col]).alias("doc"), docs[id_col].cast("long").alias("id"),
+                        F.explode(_find(SEPARATORS[unit], min_words)(docs[text_col])).alias("u")).select("doc", "id", "u.*").write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc", "start")
     # A digest's copies are reduced to one row before they meet, and the join splits a digest with very many.
     first = (found.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -150,9 +152,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     span = F.struct("start", "end", F.col("first.id").alias("kept_in"), F.col("first.start").alias("kept_at"))
     # Rows that repeat give the same spans again, so each is taken once.
-    gone = (repeated_units(docs, id_col, text_col, unit, min_words).groupBy("doc")
+    gone = (repeated_units(docs, id_col, text_col, unit, min_words).groupBy("doc", F.col("id").alias("of"))
             .agg(F.collect_set(span).alias("spans")).checkpoint())
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_col].alias("text"),
-                       _document(docs[id_col], docs[text_col]).alias("doc"))
-    joined = rows.join(gone, "doc", "left").withColumn("left", _cut(SEPARATORS[unit])(F.col("text"), F.col("spans")))
+                       _document(docs[id_col], docs[text_col]).alias("doc"), docs[id_col].cast("long").alias("id"))
+    joined = rows.join(gone, (rows["doc"] == gone["doc"]) & F.col("id").eqNullSafe(F.col("of")), "left").withColumn("left", _cut(SEPARATORS[unit])(F.col("text"), F.col("spans")))
     return joined.select("row", "left.text", "left.removed")
