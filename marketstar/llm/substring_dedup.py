@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.llm.set_join import sized
 from marketstar.session import scratch_path
 
 #: Shorter units repeat by chance or as set phrases, and are left alone.
@@ -156,5 +157,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .agg(F.collect_set(span).alias("spans")).checkpoint())
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_col].alias("text"),
                        _document(docs[id_col], docs[text_col]).alias("doc"), docs[id_col].cast("long").alias("id"))
-    joined = rows.join(gone, (rows["doc"] == gone["doc"]) & F.col("id").eqNullSafe(F.col("of")), "left").withColumn("left", _cut(SEPARATORS[unit])(F.col("text"), F.col("spans")))
+    # Texts are only dealt out by document if there is too much to cut to send it to all tasks.
+    joined = rows.join(sized(gone, 2 * F.size("spans")), (rows["doc"] == gone["doc"]) & F.col("id").eqNullSafe(F.col("of")), "left").withColumn("left", _cut(SEPARATORS[unit])(F.col("text"), F.col("spans")))
     return joined.select("row", "left.text", "left.removed")
