@@ -135,7 +135,7 @@ STORY = [f"Paragraph {i} of the story, which is long enough; it has commas, and
 
 
 def extracted(page):
-    return [b.text for b in main_text.content(main_text.blocks(page))]
+    return [b.text for b in main_text.content(main_text.parse(page))]
 
 
 @pytest.mark.parametrize("open_, close", [
