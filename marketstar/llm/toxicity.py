@@ -37,9 +37,8 @@ _LOW, _STEPS = -5, 36
 class Training:
     """Bounds and sizes of the fitted model. The sample is bounded; scoring never is."""
 
-    #: Most labelled documents of each class that are fetched, and most characters of each.
+    #: Most labelled documents of each class that are fetched, with their whole texts.
     max_documents: int = 2000
-    max_chars: int = 20_000
     #: Bytes of the two dictionaries, and about the bytes of a window.
     toxic_bytes: int = 1024
     ordinary_bytes: int = 4096
@@ -145,7 +144,7 @@ def fit(toxic: list[str], ordinary: list[str], toxic_share: float, how: Training
     often, seldom = (Counter(g for t in learn(texts) for g in _fragments(t, how.fragment)) for texts in (toxic, ordinary))
     n, m = len(learn(toxic)), len(learn(ordinary))
     marks = {g for g, c in often.items() if c >= max(2, 0.005 * n) and c / n > how.min_excess * (seldom[g] + 0.5) / m}
-    pieces = [t[i : i + 300] for t in learn(ordinary) for i in range(0, min(len(t), 3000), 300)]
+    pieces = [t[i : i + 300] for t in learn(ordinary) for i in range(0, len(t), 300)]
     parts = (_dictionary(pieces, how.ordinary_bytes) or b" ", _dictionary([_marked(t, marks, how.fragment) for t in learn(toxic)], how.toxic_bytes) or b" ")
     savings = _Savings(*parts, how.window)
     held = [(_lower(texts[1::2] or texts), label) for texts, label in ((ordinary, 0), (toxic, 1))]
@@ -170,7 +169,7 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, how: Training = Training())
     sample = {}
     for label in (0, 1):
         some = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(how.max_documents)
-        rows = docs.where("text is not null").join(F.broadcast(some), "doc_id").select("doc_id", F.substring("text", 1, how.max_chars).alias("text")).collect()
+        rows = docs.where("text is not null").join(F.broadcast(some), "doc_id").select("doc_id", "text").collect()
         sample[label] = [r.text for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]
     return fit(sample[1], sample[0], count.get(1, 0) / max(1, sum(count.values())), how)
 
@@ -184,7 +183,7 @@ def scores(texts: pa.Array, model: ToxicityModel, savings: _Savings) -> np.ndarr
 def toxicity(model: ToxicityModel) -> Callable[[Column | str], Column]:
     """A column function: text to a score from 0 to 1, higher for text that is likelier toxic.
 
-    A null text scores as an empty one.
+    A null text scores as an empty one, and repeated texts score alike.
     """
 
     @F.arrow_udf("double")
