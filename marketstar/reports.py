@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from marketstar import schemas, tables
 from marketstar.functions.parsing import wall_clock
-from marketstar.operators import asof, checks, cleaning, dimensions, facts, latency, market, outcomes, panels
-from marketstar.plans import replay, snapshot
+from marketstar.operators import articles, asof, backfill, checks, cleaning, dimensions, facts, latency, market, outcomes, panels
+from marketstar.plans import corrections, replay, snapshot
 from marketstar.plans.load import run_load as load_job
 from marketstar.plans.load import stage_feeds
 from marketstar.plans.transform import LoadRejected
@@ -384,6 +384,17 @@ def news_flow(spark: SparkSession, folder: str) -> DataFrame:
     return panels.news_flow(FirstLoad.of_folder(spark, folder).fact_news, AS_OF)
 
 
+def news_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each article once, however many searches and link variants found it, with all its symbols."""
+    return articles.news_feed(FirstLoad.of_folder(spark, folder).clean_news)
+
+
+def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each security's sessions without a loaded bar, and the request size that fills them."""
+    w = FirstLoad.of_folder(spark, folder)
+    return backfill.backfill_plan(w.dim_security, w.symbol_bars)
+
+
 def indicator_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each observation's change against the same date one year earlier."""
     return facts.year_over_year(FirstLoad.of_folder(spark, folder).fact_economics_inserted)
@@ -683,6 +694,14 @@ def _loaded(spark: SparkSession, folder: str, label: str) -> Warehouse:
     return wh
 
 
+def apply_source_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored value that differs once loaded rows take over the source's latest values."""
+    staging = tables.staging(spark, folder)
+    wh = _fresh_warehouse(spark, "corrections")
+    transform_job(spark, staging, wh, on_error="quarantine", feeds=("prices", "economics"))
+    return corrections.apply_source_corrections(staging, wh)
+
+
 def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """After a load, store the four page results; row count per result."""
     return snapshot.refresh_snapshot(_loaded(spark, folder, "refresh"), AS_OF)
