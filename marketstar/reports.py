@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketstar import schemas, tables
 from marketstar.functions.parsing import wall_clock
 from marketstar.operators import articles, asof, backfill, checks, cleaning, dimensions, facts, latency, market, outcomes, panels
-from marketstar.plans import corrections, replay, snapshot
+from marketstar.plans import corrections, merging, replay, snapshot
 from marketstar.plans.load import run_load as load_job
 from marketstar.plans.load import stage_feeds
 from marketstar.plans.transform import LoadRejected
@@ -702,6 +702,13 @@ def apply_source_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.apply_source_corrections(staging, wh)
 
 
+def merge_symbol_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of a symbol that were securities of their own after a load, and what became of their facts."""
+    wh = _fresh_warehouse(spark, "spellings")
+    transform_job(spark, tables.staging(spark, folder), wh, on_error="quarantine", feeds=("prices", "news"))
+    return merging.merge_symbol_spellings(wh)
+
+
 def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """After a load, store the four page results; row count per result."""
     return snapshot.refresh_snapshot(_loaded(spark, folder, "refresh"), AS_OF)

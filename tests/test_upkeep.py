@@ -15,6 +15,7 @@ from marketstar.operators.articles import article_link
 from marketstar.operators.backfill import backfill_plan
 from marketstar.operators.cleaning import VERSION_COLUMNS
 from marketstar.plans.corrections import apply_source_corrections
+from marketstar.plans.merging import merge_symbol_spellings
 from marketstar.plans.transform import run_transform
 from marketstar.reports import FirstLoad
 from marketstar.sources.warehouse import Warehouse
@@ -119,3 +120,40 @@ def test_source_corrections(spark, folder, scratch):
             assert change is None or not a or abs(change - (b - a) * 100 / a) <= Decimal("0.00005")
     version = wh.view().version
     assert apply_source_corrections(staging, wh).isEmpty() and wh.view().version == version
+
+
+def test_merged_spellings(spark, folder, scratch):
+    staging, wh = tables.staging(spark, folder), Warehouse(spark, os.path.join(scratch, "wh"))
+    # Made-up spellings beside those of the table: one without its proper form, and several with a bar on one day.
+    symbols = [r.symbol for r in staging["raw_stock_prices"].select("symbol").distinct().orderBy("symbol").limit(3).collect()]
+    extra = [staging["raw_stock_prices"].where(F.col("symbol") == symbols[0]).withColumns({"symbol": F.lit(s), "id": F.col("id") + n * 10**9})
+             for n, s in enumerate([" zz.new", "Zz.new ", symbols[0].lower() + " "], 1)]
+    for more in extra:
+        staging["raw_stock_prices"] = staging["raw_stock_prices"].unionByName(more)
+    run_transform(spark, staging, wh, on_error="quarantine", feeds=("prices", "news"))
+    proper = lambda s: "".join(c.upper() if "a" <= c <= "z" else c for c in s.strip(" "))
+    keys = {r.symbol: r.security_key for r in wh.read("dim_security").collect()}
+    bars, articles = defaultdict(dict), defaultdict(int)
+    for r in wh.read("fact_prices").collect():
+        bars[proper(r.symbol), r.date_key][r.symbol] = r.close_price
+    for r in wh.read("fact_news").collect():
+        articles[r.symbol] += 1
+    stays = {k: min(v, key=lambda s: (s != k[0], s.encode())) for k, v in bars.items()}
+    want = []
+    for s in keys:
+        if s != proper(s):
+            of = [k for k, v in bars.items() if s in v]
+            moved = sum(stays[k] == s for k in of)
+            want.append((s, proper(s), moved, len(of) - moved, articles[s]))
+    assert rows(merge_symbol_spellings(wh)) == sorted(want, key=repr) and len(want) >= 3
+
+    after = {r.symbol: r.security_key for r in wh.read("dim_security").collect()}
+    assert set(after) == {proper(s) for s in keys} and all(after[s] == k for s, k in keys.items() if s in after)
+    assert len(set(after.values())) == len(after)
+    stored = wh.read("fact_prices").collect()
+    assert {(r.symbol, r.date_key): r.close_price for r in stored} == {k: bars[k][s] for k, s in stays.items()} and len(stored) == len(stays)
+    assert all(r.security_key == after[r.symbol] for r in stored) and len({r.id for r in stored}) == len(stored)
+    news = wh.read("fact_news").collect()
+    assert len(news) == sum(articles.values()) and all(r.security_key == after[r.symbol] for r in news)
+    version = wh.view().version
+    assert merge_symbol_spellings(wh).isEmpty() and wh.view().version == version
