@@ -6,12 +6,14 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marketstar.llm import nearest, queries
 
 SCHEMA = "vec_id long, embedding array<float>, shard string, score int"
+BATCH = pa.schema([("dims", pa.int32()), ("shard", pa.int32()), ("query_id", pa.int64()), ("vector", pa.list_(pa.float64())), ("ids", pa.list_(pa.int64()))])
 
 
 def all_pairs(vectors: dict[int, np.ndarray], asked, k):
@@ -71,3 +73,32 @@ def test_recall_on_all_embeddings(spark, sf001):
         got.setdefault(r.query_id, set()).add(r.vec_id)
     want = list(all_pairs(vectors, [i for i in vectors if i % 20 == 0], 20))
     assert sum(len(got[q] & set(dict(near))) for q, near in want) >= 0.95 * 20 * len(want)
+
+
+def test_a_task_holds_one_batch_of_queries(monkeypatch):
+    """Queries are answered as they arrive: none of a later batch is read before an earlier one has its results."""
+    monkeypatch.setattr(nearest, "STEP_BYTES", 2_000_000)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(300, 4))
+    read = []
+
+    def batches():
+        nodes = [{"dims": 4, "shard": 0, "query_id": None, "vector": v.tolist(), "ids": [i]} for i, v in enumerate(vectors)]
+        yield pa.RecordBatch.from_pylist(nodes[:200], BATCH)
+        yield pa.RecordBatch.from_pylist(nodes[200:], BATCH)
+        for start in range(0, 300, 100):
+            read.append(start)
+            yield pa.RecordBatch.from_pylist([{"dims": 4, "shard": 0, "query_id": i, "vector": vectors[i].tolist(), "ids": None} for i in range(start, start + 100)], BATCH)
+
+    got = {}
+    for found in nearest._search_shards(np.float64, 3, 64)(batches()):
+        assert set(found["query_id"].to_pylist()) <= set(range(read[-1], read[-1] + 100))
+        for r in found.to_pylist():
+            got.setdefault(r["query_id"], []).append(r["id"])
+    want = {q: [i for i, _ in near] for q, near in all_pairs(dict(enumerate(vectors)), range(300), 3)}
+    assert got.keys() == want.keys() and sum(len(set(got[q]) & set(want[q])) for q in want) >= 0.95 * 3 * 300
+
+
+def test_long_vectors_make_smaller_shards():
+    assert nearest.shard_count(50_000, 64) < nearest.shard_count(50_000, 4096)
+    assert -(-10**8 // nearest.shard_count(10**8, 1024)) * 8 * 1024 <= nearest.SHARD_BYTES
