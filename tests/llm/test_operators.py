@@ -201,6 +201,9 @@ def test_subwords_equal_the_library(spark):
     for r in got:
         ids = library.encode(texts[r.i] or "")
         assert r.ids == ids and r.back == (library.decode(ids) if ids else "")
+    both = docs.select("i", subwords.round_trip(model)("text").alias("t")).select("i", "t.*")
+    assert [tuple(r) for r in both.collect()] == [tuple(r) for r in got]
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1  # one worker a task
     lists = [[rng.randrange(32000) if rng.random() < 0.5 else rng.randrange(0, 259) for _ in range(8)] for _ in range(500)]
     frame = spark.createDataFrame([(x,) for x in lists], "ids array<int>")
     assert [r.t for r in frame.select(subwords.decode_ids(model)("ids").alias("t")).collect()] == [library.decode(x) for x in lists]
