@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from marketstar import reports, tables
 from marketstar.operators import facts, market, panels
-from marketstar.plans.transform import run_transform
+from marketstar.plans.transform import materialize, run_transform
 from marketstar.sources.warehouse import Warehouse
 
 
@@ -36,3 +38,11 @@ def test_staging_scan_prunes_columns(spark, sf0001):
     df = reports.clean_news(spark, sf0001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<symbol:string>" in text
+
+
+def test_stored_steps_are_files_whose_size_joins_know(spark):
+    """A small stored step is sent to the tasks that hold a large table, which stays where it is."""
+    few = materialize(spark.range(1000).select((F.col("id") % 7).alias("k")).distinct())
+    assert few.inputFiles() and few.count() == 7
+    plan = spark.range(10**9).select((F.col("id") % 9).alias("k")).join(few, "k")._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan
