@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from marketstar import reports, tables
-from marketstar.operators import facts, market, panels
+from marketstar.operators import cleaning, facts, market, panels
 from marketstar.plans.transform import materialize, run_transform
 from marketstar.sources.warehouse import Warehouse
 
@@ -46,3 +46,11 @@ def test_stored_steps_are_files_whose_size_joins_know(spark):
     assert few.inputFiles() and few.count() == 7
     plan = spark.range(10**9).select((F.col("id") % 9).alias("k")).join(few, "k")._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_contradicting_rows_take_the_first_versions_that_are_given(spark):
+    rows = spark.createDataFrame([(1, "a", 5, 0), (2, "a", 5, 1), (3, "a", 6, 2), (4, "b", 1, 3), (5, None, 1, 4), (6, None, 2, 5)], "id int, k string, v int, created_at int")
+    first = materialize(cleaning.first_versions(rows, ["k"], ["v"]))
+    found = cleaning.contradicting_rows(rows, ["k"], ["v"], first)
+    assert "Aggregate" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [tuple(r) for r in cleaning.contradicting_rows(rows, ["k"], ["v"]).collect()] == [("a", 3, 1)]
