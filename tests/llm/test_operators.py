@@ -104,6 +104,33 @@ def test_repeated_sentences_and_short_lines_are_found(spark):
     assert got[1].text == rows[0][1] and got[3].text == rows[2][1] and [tuple(s) for s in got[4].removed] == [(13, 13 + len(long), 3, 9)]
 
 
+@pytest.mark.parametrize("share", [1e-4, 0.2])
+def test_common_and_rare_passages_stay_where_they_stand_first(spark, monkeypatch, share):
+    monkeypatch.setattr(substring_dedup, "COMMON", share)  # all passages of a small table are common at the usual share
+    rng = random.Random(8)
+    texts = [" ".join(f"{'Seen everywhere. ' * 12 if rng.random() < 0.6 else ''}{sentence(rng.randrange(60))}" for _ in range(4)) for _ in range(60)]
+    rows = [(i // 2 if i < 50 else None, t, "a") for i, t in enumerate(texts)]
+    places = defaultdict(list)
+    for i, t, _ in rows:
+        for u in substring_dedup.units(t, "\n", 20):
+            places[bytes(u["digest"])].append((i is None, i))
+    got = substring_dedup.repeated_units(documents(spark, rows)).collect()
+    assert Counter(bytes(r.digest) for r in got) == Counter({d: len(p) - 1 for d, p in places.items() if len(p) > 1})
+    ids = {d: min((i for unnamed, i in p if not unnamed), default=None) for d, p in places.items()}
+    assert all(r["first"].id == ids[bytes(r.digest)] for r in got)
+
+
+def test_a_passage_is_sent_to_its_copies_once(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        found = substring_dedup.repeated_units(documents(spark, [(i, f"{sentence(1)} {sentence(2)}", "a") for i in range(9)]))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning(digest") == 1 and "SortMergeJoin" not in plan
+
+
 def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randrange(3, 9))) for _ in range(400)]
